@@ -48,16 +48,9 @@ def title_case_columns(df: DataFrame, columns=TITLE_COLUMNS) -> DataFrame:
     return df.withColumns({c: clean_label(c) for c in columns})
 
 
-def clean_transactions(raw: DataFrame, strict: bool = True) -> DataFrame:
-    """Typed, standardised purchases: one clean row per raw row, in one projection.
-
-    ``purchase_date`` becomes ``purchase_ts`` (invalid text fails when ``strict``),
-    ``customer_age`` is dropped, ``returns`` becomes the int flag ``returned`` with
-    missing as 0, category and gender are stripped and title-cased, payment method and
-    name are only stripped. Other columns are copied unchanged.
-    """
-    drop_redundant_column(raw)
-    cols = {
+def clean_columns(strict: bool = True) -> dict:
+    """Column expressions of the clean table over raw-named, already typed columns."""
+    return {
         "row_id": F.col("row_id").cast("bigint"),
         "customer_id": F.col("customer_id").cast("bigint"),
         "purchase_ts": parse_ts("purchase_date", strict=strict),
@@ -72,9 +65,28 @@ def clean_transactions(raw: DataFrame, strict: bool = True) -> DataFrame:
         "gender": clean_label("gender"),
         "churn": F.col("churn").cast("int"),
     }
+
+
+def clean_transactions(raw: DataFrame, strict: bool = True) -> DataFrame:
+    """Typed, standardised purchases: one clean row per raw row, in one projection.
+
+    ``purchase_date`` becomes ``purchase_ts`` (invalid text fails when ``strict``),
+    ``customer_age`` is dropped, ``returns`` becomes the int flag ``returned`` with
+    missing as 0, category and gender are stripped and title-cased, payment method and
+    name are only stripped. Other columns are copied unchanged.
+    """
+    drop_redundant_column(raw)
+    cols = clean_columns(strict)
     return raw.select(*[cols[c].alias(c) for c in CLEAN_COLUMNS])
 
 
+def clean_keyed(raw: DataFrame, keys: list[str], strict: bool = True) -> DataFrame:
+    """Clean rows keyed by ``keys`` instead of ``row_id`` (e.g. file name and line)."""
+    drop_redundant_column(raw)
+    cols = clean_columns(strict)
+    return raw.select(*keys, *[cols[c].alias(c) for c in CLEAN_COLUMNS if c != "row_id"])
+
+
 def total_spending(df: DataFrame) -> DataFrame:
     """Unit price times quantity in double arithmetic (a statistic, never revenue)."""
     return df.withColumn("total_spending", F.col("product_price") * F.col("quantity").cast("double"))

@@ -16,10 +16,12 @@ from cartwise.functions.text import clean_label, strip_ws
 from cartwise.functions.time import month_period as _month_period
 from cartwise.functions.time import month_start as _month_start
 from cartwise.functions.time import parse_ts
-from cartwise.operators import breakdowns, cleaning, features, insights, quality, segments, stats
+from cartwise.operators import breakdowns, cleaning, feature_store, features, insights, quality, segments, stats
 from cartwise.operators.ranking import add_rank, quantile_bucket as _quantile_bucket
 from cartwise.schema import CLEAN_COLUMNS, CUSTOMER_COLUMNS, CUSTOMER_NUMERIC, TX_NUMERIC
-from cartwise.sources import tables
+from cartwise.session import new_work_dir
+from cartwise.plans import analysis
+from cartwise.sources import csv_export, file_loader, landed_csv, tables
 
 
 # ---------------------------------------------------------------- shared stages
@@ -401,3 +403,72 @@ def age_clv_confidence_band(spark: SparkSession, root: str) -> DataFrame:
 def bootstrap_confidence_band(spark: SparkSession, root: str, resamples: int = 1000) -> DataFrame:
     sample = customer_sample(spark, root)
     return stats.bootstrap_band(sample, "age", "clv", resamples=resamples, points=100)
+
+
+# ---------------------------------------------------------------- landed CSV files
+def read_purchase_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Text fields of every landed data line, bound by each file's header."""
+    return landed_csv.read_purchase_csv(tables.purchase_files(spark, root))
+
+
+def cast_types(spark: SparkSession, root: str) -> DataFrame:
+    """Typed numeric fields of every accepted landed line."""
+    return landed_csv.cast_types(tables.purchase_files(spark, root))
+
+
+def _load_files(spark: SparkSession, root: str) -> str:
+    work = new_work_dir(spark, "purchase-files")
+    file_loader.load_files(spark, tables.purchase_files(spark, root), work)
+    return work
+
+
+def ingest_purchase_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed files once each and return the clean rows of valid lines."""
+    work = _load_files(spark, root)
+    return file_loader.loaded_purchases(spark, work).drop("landed_ts")
+
+
+def purchase_file_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed files once each and return the quarantined lines."""
+    work = _load_files(spark, root)
+    return file_loader.quarantine(spark, work)
+
+
+# ---------------------------------------------------------------- stored outputs
+def export_clean_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean table as a headed CSV folder and return the rows read back."""
+    return csv_export.export_verified(clean_transactions(spark, root), new_work_dir(spark, "clean-csv"))
+
+
+def analysis_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole analysis, writing every result table; returns the manifest."""
+    return analysis.run_analysis(spark, _raw(spark, root), new_work_dir(spark, "analysis"))
+
+
+def _upserted_store(spark: SparkSession, root: str) -> str:
+    """A feature store seeded from the export, with the landed files merged in."""
+    store_root = new_work_dir(spark, "customer-store")
+    feature_store.merge(spark, store_root, features.customer_partials(_clean(spark, root)), "export")
+    files_root = _load_files(spark, root)
+    rows = file_loader.loaded_purchases(spark, files_root)
+    feature_store.merge(
+        spark, store_root, features.customer_partials(rows, feature_store.file_row_order()), "files"
+    )
+    return store_root
+
+
+def customer_features_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Customer features after merging the landed file purchases into the stored table."""
+    return feature_store.customer_table(spark, _upserted_store(spark, root)).select(*CUSTOMER_COLUMNS)
+
+
+def segment_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Customers by segment before and after the landed file purchases are merged."""
+    old = _segmented(spark, root).select("customer_id", F.col("segment").alias("old_segment"))
+    new_cust = feature_store.customer_table(spark, _upserted_store(spark, root), keep_exact=True)
+    new = segments.rfm_segments(new_cust).select("customer_id", F.col("segment").alias("new_segment"))
+    return (
+        new.join(old, "customer_id", "left")
+        .groupBy("old_segment", "new_segment")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
