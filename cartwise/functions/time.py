@@ -53,3 +53,28 @@ def month_start(col: Column | str) -> Column:
 def month_period(col: Column | str) -> Column:
     """Year-month bucket as text ``yyyy-MM``."""
     return F.date_format(_c(col), "yyyy-MM")
+
+
+def elapsed_seconds(later: Column | str, earlier: Column | str) -> Column:
+    """Whole seconds from ``earlier`` to ``later`` (floored), without any time zone."""
+    iv = _c(later) - _c(earlier)
+    total = (
+        F.extract(F.lit("DAY"), iv).cast("decimal(20,6)") * 86400
+        + F.extract(F.lit("HOUR"), iv).cast("decimal(20,6)") * 3600
+        + F.extract(F.lit("MINUTE"), iv).cast("decimal(20,6)") * 60
+        + F.extract(F.lit("SECOND"), iv).cast("decimal(20,6)")
+    )
+    return F.floor(total).cast("long")
+
+
+def as_instant(col: Column | str) -> Column:
+    """A ``timestamp_ntz`` read as UTC wall-clock time, as a ``timestamp`` instant.
+
+    Streaming watermarks need ``timestamp``; reading the wall clock as UTC keeps the
+    conversion independent of the session time zone and free of daylight-saving gaps.
+    """
+    c = _c(col)
+    return F.make_timestamp(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+        F.extract(F.lit("SECOND"), c), F.lit("UTC"),
+    )

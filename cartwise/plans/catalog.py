@@ -22,6 +22,7 @@ from cartwise.schema import CLEAN_COLUMNS, CUSTOMER_COLUMNS, CUSTOMER_NUMERIC, T
 from cartwise.session import new_work_dir
 from cartwise.plans import analysis
 from cartwise.sources import csv_export, file_loader, landed_csv, tables
+from cartwise.streaming import jobs
 
 
 # ---------------------------------------------------------------- shared stages
@@ -472,3 +473,74 @@ def segment_transitions(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("old_segment", "new_segment")
         .agg(F.count(F.lit(1)).alias("customers"))
     )
+
+
+# ---------------------------------------------------------------- event feed streams
+_FEED = "purchase_events.parquet"
+
+
+def stream_ingest_events(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the event feed into a clean purchase table, once per event."""
+    return jobs.run_ingest_events(spark, root, new_work_dir(spark, "stream-ingest"), _FEED).select(
+        *[c.strip().split(" ")[0] for c in jobs.INGEST_SCHEMA.split(",")]
+    )
+
+
+def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_monthly_revenue(spark, root, new_work_dir(spark, "stream-monthly"), _FEED)
+
+
+def stream_hourly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_hourly_category_revenue(spark, root, new_work_dir(spark, "stream-hourly"), _FEED)
+
+
+def stream_payment_method_share(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_payment_method_share(spark, root, new_work_dir(spark, "stream-payments"), _FEED)
+
+
+def stream_churn_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_churn_by_category(spark, root, new_work_dir(spark, "stream-churn"), _FEED)
+
+
+def stream_customer_state(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_customer_state(spark, root, new_work_dir(spark, "stream-state"), _FEED)
+
+
+def stream_late_events(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_late_events(spark, root, new_work_dir(spark, "stream-late"), _FEED)
+
+
+def stream_duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.run_duplicate_deliveries(spark, root, new_work_dir(spark, "stream-duplicates"), _FEED)
+
+
+def stream_customer_features_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Customer features over export rows plus the event feed, merged batch by batch."""
+    return jobs.run_features_refresh(
+        spark, root, new_work_dir(spark, "stream-refresh"), _clean(spark, root), _FEED
+    ).select(*CUSTOMER_COLUMNS)
+
+
+def all_sources_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue, purchases and customers of the export, the landed files and the feed."""
+    sources = [
+        ("export", clean_transactions(spark, root)),
+        ("files", ingest_purchase_files(spark, root)),
+        ("events", stream_ingest_events(spark, root)),
+    ]
+    out = None
+    for name, df in sources:
+        part = (
+            df.where(F.col("purchase_ts").isNotNull())
+            .groupBy(_month_start("purchase_ts").alias("month_start"))
+            .agg(
+                F.coalesce(F.sum(F.col("total_amount").cast("decimal(18,2)")).cast("double"), F.lit(0.0)).alias(
+                    "revenue"
+                ),
+                F.count(F.lit(1)).alias("purchases"),
+                F.count_distinct("customer_id").alias("customers"),
+            )
+            .select(F.lit(name).alias("source"), "*")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -60,3 +60,38 @@ def read_committed(spark: SparkSession, root: str, table: str, schema: str) -> D
     batches = log.select("batch").distinct()
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     return data.join(batches, "batch", "left_semi").select(*cols)
+
+
+# ---------------------------------------------------------------- versioned tables
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Write (or rewrite) one version of a table; invisible until committed."""
+    df.write.mode("overwrite").parquet(f"{root}/data/version={version}")
+
+
+def commit_version(spark: SparkSession, root: str, version: int) -> None:
+    spark.createDataFrame([(version,)], "v int").write.mode("overwrite").parquet(f"{root}/versions/version={version}")
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    log = _read(spark, f"{root}/versions")
+    if log is None:
+        return []
+    return sorted(int(r[0]) for r in log.select("version").distinct().collect())
+
+
+def latest_committed(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    """The newest committed version, optionally only among versions below ``below``."""
+    vs = [v for v in committed_versions(spark, root) if below is None or v < below]
+    return vs[-1] if vs else None
+
+
+def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{root}/data/version={version}")
+
+
+def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The newest committed version of a table (empty with ``schema`` if none)."""
+    v = latest_committed(spark, root)
+    if v is None:
+        return spark.createDataFrame([], schema)
+    return read_version(spark, root, v)
