@@ -16,7 +16,7 @@ from cartwise.functions.text import clean_label, strip_ws
 from cartwise.functions.time import month_period as _month_period
 from cartwise.functions.time import month_start as _month_start
 from cartwise.functions.time import parse_ts
-from cartwise.operators import breakdowns, cleaning, feature_store, features, insights, quality, segments, stats
+from cartwise.operators import approx, breakdowns, cleaning, feature_store, features, insights, propensity, quality, segments, stats
 from cartwise.operators.ranking import add_rank, quantile_bucket as _quantile_bucket
 from cartwise.schema import CLEAN_COLUMNS, CUSTOMER_COLUMNS, CUSTOMER_NUMERIC, TX_NUMERIC
 from cartwise.session import new_work_dir
@@ -544,3 +544,30 @@ def all_sources_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- approximate and learned
+def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_customers(_clean(spark, root))
+
+
+def approx_describe_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_describe(_enriched(spark, root), list(TX_NUMERIC))
+
+
+def approx_amount_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_box_stats(_clean(spark, root), "product_category", "total_amount")
+
+
+def approx_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_rfm_segments(_customers(spark, root)).select(
+        "customer_id", "r_score", "f_score", "m_score", "segment"
+    )
+
+
+def churn_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Churn probability per customer from a model stored under the checkpoint folder."""
+    work = new_work_dir(spark, "churn-model")
+    scored, auc = propensity.churn_propensity(_customers(spark, root), f"{work}/model")
+    spark.createDataFrame([(float(auc),)], "test_auc double").write.mode("overwrite").parquet(f"{work}/metrics")
+    return scored

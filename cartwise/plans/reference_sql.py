@@ -498,4 +498,74 @@ UNION ALL SELECT 9, 'lost_avg_return_rate', (SELECT avg(return_rate) FROM seg WH
 UNION ALL SELECT 9, 'lost_avg_recency', (SELECT avg(recency) FROM seg WHERE segment = 'Lost Customers')
 UNION ALL SELECT 10, 'mean_aov', (SELECT avg(aov) FROM feats)"""
     )
+    q.update(stream_queries())
+    return q
+
+
+EVENTS = f"""ev AS (
+  SELECT event_id, customer_id, event_ts AS purchase_ts, arrival_ts,
+    {_title(_strip('product_category'))} AS product_category, product_price, quantity, total_amount,
+    {_strip('payment_method')} AS payment_method, coalesce(returned, 0) AS returned, age,
+    {_title(_strip('gender'))} AS gender, churn
+  FROM (SELECT DISTINCT * FROM purchase_events))"""
+
+
+def stream_queries() -> dict[str, str]:
+    """Batch restatements of the event-feed stream results."""
+    q: dict[str, str] = {}
+    w = "WITH " + EVENTS + "\n"
+    q["stream_ingest_events"] = w + "SELECT * FROM ev"
+    q["stream_monthly_revenue"] = w + (
+        f"SELECT date_trunc('month', purchase_ts)::TIMESTAMP AS month_start, {_MONEY} AS revenue, count(*) AS purchases "
+        "FROM ev GROUP BY 1"
+    )
+    q["stream_hourly_category_revenue"] = w + (
+        "SELECT date_trunc('hour', purchase_ts)::TIMESTAMP AS window_start, "
+        "(date_trunc('hour', purchase_ts) + INTERVAL 1 HOUR)::TIMESTAMP AS window_end, product_category, "
+        f"{_MONEY} AS revenue, count(*) AS purchases FROM ev WHERE product_category IS NOT NULL GROUP BY 1, 2, 3"
+    )
+    q["stream_payment_method_share"] = w + (
+        "SELECT payment_method, count(*) AS purchases, count(*) / sum(count(*)) OVER () AS share FROM ev "
+        "WHERE payment_method IS NOT NULL GROUP BY 1"
+    )
+    q["stream_churn_by_category"] = w + (
+        "SELECT product_category, count(*) AS purchases, avg(churn) AS churn_rate FROM ev "
+        "WHERE product_category IS NOT NULL GROUP BY 1"
+    )
+    q["stream_customer_state"] = w + (
+        f"SELECT customer_id, count(*) AS frequency, {_MONEY} AS clv, {_MONEY_NULL} / count(total_amount) AS aov, "
+        "max(purchase_ts) AS last_purchase_ts, "
+        "arg_min(age, (purchase_ts, event_id)) FILTER (WHERE age IS NOT NULL) AS age, "
+        "arg_min(gender, (purchase_ts, event_id)) FILTER (WHERE gender IS NOT NULL) AS gender, "
+        "arg_min(churn, (purchase_ts, event_id)) FILTER (WHERE churn IS NOT NULL) AS churn, "
+        "avg(returned) AS return_rate FROM ev GROUP BY customer_id"
+    )
+    q["stream_late_events"] = w + (
+        "SELECT event_id, customer_id, purchase_ts AS event_ts, arrival_ts, "
+        "CAST(floor(epoch(mark) - epoch(purchase_ts)) AS BIGINT) AS behind_seconds, "
+        "CAST(floor(epoch(arrival_ts) - epoch(purchase_ts)) AS BIGINT) AS delay_seconds FROM ("
+        "SELECT *, max(purchase_ts) OVER (ORDER BY arrival_ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) "
+        "AS mark FROM ev) WHERE mark - purchase_ts > INTERVAL 1 HOUR"
+    )
+    q["stream_duplicate_deliveries"] = (
+        "SELECT event_id, count(*) AS deliveries, min(arrival_ts) AS first_arrival_ts, max(arrival_ts) AS "
+        "last_arrival_ts FROM purchase_events GROUP BY event_id HAVING count(*) > 1"
+    )
+    union = f"""u AS (
+  SELECT customer_id, purchase_ts, total_amount, returned, age, gender, churn, 0 AS src, NULL::TIMESTAMP AS t, row_id AS k
+  FROM clean
+  UNION ALL
+  SELECT customer_id, purchase_ts, total_amount, returned, age, gender, churn, 2, purchase_ts, event_id FROM ev),
+anchor AS (SELECT max(purchase_ts) AS anchor_ts FROM u),
+f0 AS (SELECT customer_id, max(purchase_ts) AS last_ts, count(*) AS frequency, {_MONEY} AS clv,
+  {_MONEY_NULL} / count(total_amount) AS aov,
+  arg_min(age, (src, t, k)) FILTER (WHERE age IS NOT NULL) AS age,
+  arg_min(gender, (src, t, k)) FILTER (WHERE gender IS NOT NULL) AS gender,
+  sum(returned) / count(returned) AS return_rate,
+  arg_min(churn, (src, t, k)) FILTER (WHERE churn IS NOT NULL) AS churn
+  FROM u WHERE customer_id IS NOT NULL GROUP BY customer_id)"""
+    q["stream_customer_features_refresh"] = "WITH " + CLEAN + ",\n" + EVENTS + ",\n" + union + (
+        "\nSELECT customer_id, date_sub('day', last_ts, anchor_ts) AS recency, frequency, clv, aov, age, gender, "
+        f"return_rate, churn, {_band('age')} AS age_group, CAST(frequency > 1 AS INTEGER) AS is_repeat FROM f0, anchor"
+    )
     return q
