@@ -34,7 +34,13 @@ def title_case(col: Column | str) -> Column:
     capitalised = F.transform(
         pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))
     )
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(capitalised, ""))
+    # Fast path: a single run of ASCII letters needs no split (most values look like this).
+    word = F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 30)))
+    return (
+        F.when(c.isNull(), F.lit(None).cast("string"))
+        .when(c.rlike("^[A-Za-z]+$"), word)
+        .otherwise(F.array_join(capitalised, ""))
+    )
 
 
 def clean_label(col: Column | str) -> Column:

@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PURCHASE_TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# The purchase layout as a pattern, with ``T`` allowed in place of the space.
+PURCHASE_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _c(col: Column | str) -> Column:
@@ -17,8 +19,17 @@ def _c(col: Column | str) -> Column:
 
 
 def try_parse_ts(col: Column | str, fmt: str = PURCHASE_TS_FORMAT) -> Column:
-    """Parse text as a wall-clock time, accepting ``T`` for the space; null if invalid."""
-    text = F.regexp_replace(_c(col), "T", " ")
+    """Parse text as a wall-clock time, accepting ``T`` for the space; null if invalid.
+
+    The default layout is checked by a pattern and then read by Spark's built-in cast,
+    which is much faster than a pattern formatter and also rejects impossible dates such
+    as 2023-02-30. The pattern keeps shorter forms the cast would take (a bare date)
+    out.
+    """
+    c = _c(col)
+    if fmt == PURCHASE_TS_FORMAT:
+        return F.when(c.rlike(PURCHASE_TS_PATTERN), c.try_cast("timestamp_ntz"))
+    text = F.regexp_replace(c, "T", " ")
     return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
 
 
