@@ -58,36 +58,42 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair, over rows where both are set.
 
-    One aggregate of centred sums per unordered pair, mirrored to all ordered pairs.
-    A pair with fewer than 2 rows or a constant side gives null; the diagonal is 1
-    exactly where defined.
+    Each row is unpivoted into one ``(pair, a, b)`` row per unordered pair, and one
+    grouped aggregate of centred sums runs per pair. Four aggregate columns keep the
+    stage inside whole-stage codegen (one column per pair and sum would exceed Spark's
+    field limit for generated code), and partial aggregation leaves one row per pair
+    and task to shuffle. A pair with fewer than 2 rows or a constant side gives null;
+    the diagonal is 1 exactly where defined. Results are mirrored to all ordered pairs.
     """
-    vals = {c: F.col(c).cast("double") for c in columns}
-    aggs = []
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    for i, j in pairs:
-        a, b = vals[columns[i]], vals[columns[j]]
-        aggs += [
-            F.regr_sxy(b, a).alias(f"sxy_{i}_{j}"),
-            F.regr_sxx(b, a).alias(f"sxx_{i}_{j}"),
-            F.regr_syy(b, a).alias(f"syy_{i}_{j}"),
-            F.regr_count(b, a).alias(f"n_{i}_{j}"),
-        ]
-    row = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        sxx, syy, sxy, n = (F.col(f"{p}_{i}_{j}") for p in ("sxx", "syy", "sxy", "n"))
-        defined = (n >= 2) & (sxx > 0) & (syy > 0)
-        if i == j:
-            corr = F.when(defined, F.lit(1.0))
-        else:
-            corr = F.when(defined, F.try_divide(sxy, F.sqrt(sxx * syy)))
-        structs.append(F.struct(F.lit(columns[i]).alias("col_a"), F.lit(columns[j]).alias("col_b"), corr.alias("corr")))
-        if i != j:
-            structs.append(
-                F.struct(F.lit(columns[j]).alias("col_a"), F.lit(columns[i]).alias("col_b"), corr.alias("corr"))
-            )
-    return row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+    vals = [F.col(c).cast("double") for c in columns]
+    unpivot = F.explode(
+        F.array(*[F.struct(F.lit(k).alias("pair"), vals[i].alias("a"), vals[j].alias("b")) for k, (i, j) in enumerate(pairs)])
+    )
+    sums = (
+        df.select(unpivot.alias("p"))
+        .select("p.*")
+        .groupBy("pair")
+        .agg(
+            F.regr_sxy("b", "a").alias("sxy"),
+            F.regr_sxx("b", "a").alias("sxx"),
+            F.regr_syy("b", "a").alias("syy"),
+            F.regr_count("b", "a").alias("n"),
+        )
+    )
+    # Pair index -> (column a, column b, is diagonal), as literal arrays.
+    first = F.array(*[F.lit(columns[i]) for i, _ in pairs])
+    second = F.array(*[F.lit(columns[j]) for _, j in pairs])
+    idx = F.col("pair") + 1
+    name_a, name_b = F.element_at(first, idx), F.element_at(second, idx)
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    corr = F.when(defined & (name_a == name_b), F.lit(1.0)).when(
+        defined & (name_a != name_b), F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    )
+    forward = F.struct(name_a.alias("col_a"), name_b.alias("col_b"), corr.alias("corr"))
+    mirrored = F.struct(name_b.alias("col_a"), name_a.alias("col_b"), corr.alias("corr"))
+    both = F.when(name_a == name_b, F.array(forward)).otherwise(F.array(forward, mirrored))
+    return sums.select(F.explode(both).alias("s")).select("s.*")
 
 
 def _range_stats(values: DataFrame, col: str) -> DataFrame:
