@@ -47,10 +47,9 @@ def count_by(df: DataFrame, keys: list[str], count_name: str) -> DataFrame:
 def share_by(df: DataFrame, key: str, count_name: str = "transactions", share_name: str = "share") -> DataFrame:
     """Rows per non-null key and their share of all rows with a non-null key."""
     counts = count_by(df, [key], count_name)
-    total = counts.agg(F.sum(count_name).alias("__total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        key, count_name, (F.col(count_name) / F.col("__total")).alias(share_name)
-    )
+    # The total is a one-row aggregate, attached as a scalar subquery (run once).
+    total = counts.agg(F.sum(count_name)).scalar()
+    return counts.select(key, count_name, (F.col(count_name) / total).alias(share_name))
 
 
 def payment_method_share(clean: DataFrame) -> DataFrame:
@@ -143,11 +142,11 @@ def category_revenue_share(clean: DataFrame) -> DataFrame:
         .groupBy("product_category")
         .agg(money_sum("total_amount").alias("__rev"))
     )
-    total = clean.agg(money_sum("total_amount").alias("__total"))
-    return per.crossJoin(F.broadcast(total)).select(
+    total = clean.agg(money_sum("total_amount")).scalar()
+    return per.select(
         "product_category",
         F.coalesce(F.col("__rev").cast("double"), F.lit(0.0)).alias("revenue"),
-        F.try_divide(F.coalesce(F.col("__rev"), F.lit(0)).cast("double"), F.col("__total").cast("double")).alias(
+        F.try_divide(F.coalesce(F.col("__rev"), F.lit(0)).cast("double"), total.cast("double")).alias(
             "revenue_share"
         ),
     )

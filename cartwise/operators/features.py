@@ -87,10 +87,10 @@ def finalize_features(partials: DataFrame, anchor: DataFrame | None = None, keep
     """Customer features from partials and a one-row ``anchor_ts`` frame.
 
     The anchor defaults to the latest time over the partials themselves (null customer
-    included). It is a single row, so the cross join is a broadcast of one row.
+    included). It is a single row, read as a scalar subquery that runs once.
     """
     anchor = partials_anchor(partials) if anchor is None else anchor
-    p = partials.where(F.col("customer_id").isNotNull()).crossJoin(F.broadcast(anchor.select("anchor_ts")))
+    p = partials.where(F.col("customer_id").isNotNull()).withColumn("anchor_ts", anchor.select("anchor_ts").scalar())
     exact = F.coalesce(F.col("amount_sum"), F.lit(0).cast("decimal(28,2)"))
     cols = [
         F.col("customer_id"),

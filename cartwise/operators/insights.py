@@ -8,43 +8,73 @@ from pyspark.sql import functions as F
 from cartwise.operators import breakdowns, segments
 
 
-def _metric(df: DataFrame, insight: int, name: str, value: Column) -> DataFrame:
-    """One row (insight_id, metric, value) from an aggregate over ``df``."""
-    return df.agg(value.cast("double").alias("value")).select(
-        F.lit(insight).cast("int").alias("insight_id"), F.lit(name).alias("metric"), "value"
+def _metrics(df: DataFrame, insight: int, values: dict[str, Column]) -> DataFrame:
+    """Rows (insight_id, metric, value) from one aggregate over ``df``, one per metric."""
+    row = df.agg(*[v.cast("double").alias(f"m{k}") for k, v in enumerate(values.values())])
+    named = F.array(*[F.struct(F.lit(n).alias("metric"), F.col(f"m{k}").alias("value")) for k, n in enumerate(values)])
+    return row.select(F.explode(named).alias("m")).select(
+        F.lit(insight).cast("int").alias("insight_id"), "m.metric", "m.value"
     )
 
 
-def _pick(df: DataFrame, key: str, match, col: str, missing: float | None) -> Column:
+def _pick(key: str, match, col: str, missing: float | None) -> Column:
     # A lookup in a small grouped result: the value of the matching row, else ``missing``.
     v = F.max(F.when(F.col(key) == F.lit(match), F.col(col)))
     return v if missing is None else F.coalesce(v, F.lit(missing))
 
 
 def insight_metrics(clean: DataFrame, cust: DataFrame, seg: DataFrame) -> DataFrame:
-    """One row per (insight, metric); a missing churn group gives 0, a missing segment null."""
-    by_return = breakdowns.churn_by_return(clean)
-    by_payment = breakdowns.churn_by_payment_method(clean)
-    contribution = segments.segment_contribution(seg)
-    profiles = segments.segment_profiles(seg)
-    shares = breakdowns.category_revenue_share(clean)
-    lost = segments.lost_segment_metrics(seg)
+    """One row per (insight, metric); a missing churn group gives 0, a missing segment null.
+
+    Metrics read from the same grouped frame share one aggregate over it.
+    """
     champ = segments.CHAMPIONS
     parts = [
-        _metric(breakdowns.churn_rate(cust), 1, "churn_rate", F.max("churn_rate")),
-        _metric(by_return, 2, "churn_returned_0", _pick(by_return, "returned", 0, "churn_rate", 0.0)),
-        _metric(by_return, 2, "churn_returned_1", _pick(by_return, "returned", 1, "churn_rate", 0.0)),
-        _metric(contribution, 3, "champions_customer_share", _pick(contribution, "segment", champ, "customer_share", None)),
-        _metric(contribution, 3, "champions_revenue_share", _pick(contribution, "segment", champ, "revenue_share", None)),
-        _metric(profiles, 3, "champions_avg_frequency", _pick(profiles, "segment", champ, "avg_frequency", None)),
-        _metric(profiles, 3, "champions_avg_aov", _pick(profiles, "segment", champ, "avg_aov", None)),
-        _metric(by_payment, 4, "churn_crypto", _pick(by_payment, "payment_method", "Crypto", "churn_rate", 0.0)),
-        _metric(by_payment, 4, "churn_credit_card", _pick(by_payment, "payment_method", "Credit Card", "churn_rate", 0.0)),
-        _metric(shares, 5, "clothing_revenue_share", _pick(shares, "product_category", "Clothing", "revenue_share", None)),
-        _metric(breakdowns.repeat_customer_rate(cust), 7, "repeat_rate", F.max("repeat_rate")),
-        _metric(lost, 9, "lost_avg_return_rate", F.max("avg_return_rate")),
-        _metric(lost, 9, "lost_avg_recency", F.max("avg_recency")),
-        _metric(breakdowns.mean_order_value(cust), 10, "mean_aov", F.max("mean_aov")),
+        _metrics(breakdowns.churn_rate(cust), 1, {"churn_rate": F.max("churn_rate")}),
+        _metrics(
+            breakdowns.churn_by_return(clean),
+            2,
+            {
+                "churn_returned_0": _pick("returned", 0, "churn_rate", 0.0),
+                "churn_returned_1": _pick("returned", 1, "churn_rate", 0.0),
+            },
+        ),
+        _metrics(
+            segments.segment_contribution(seg),
+            3,
+            {
+                "champions_customer_share": _pick("segment", champ, "customer_share", None),
+                "champions_revenue_share": _pick("segment", champ, "revenue_share", None),
+            },
+        ),
+        _metrics(
+            segments.segment_profiles(seg),
+            3,
+            {
+                "champions_avg_frequency": _pick("segment", champ, "avg_frequency", None),
+                "champions_avg_aov": _pick("segment", champ, "avg_aov", None),
+            },
+        ),
+        _metrics(
+            breakdowns.churn_by_payment_method(clean),
+            4,
+            {
+                "churn_crypto": _pick("payment_method", "Crypto", "churn_rate", 0.0),
+                "churn_credit_card": _pick("payment_method", "Credit Card", "churn_rate", 0.0),
+            },
+        ),
+        _metrics(
+            breakdowns.category_revenue_share(clean),
+            5,
+            {"clothing_revenue_share": _pick("product_category", "Clothing", "revenue_share", None)},
+        ),
+        _metrics(breakdowns.repeat_customer_rate(cust), 7, {"repeat_rate": F.max("repeat_rate")}),
+        _metrics(
+            segments.lost_segment_metrics(seg),
+            9,
+            {"lost_avg_return_rate": F.max("avg_return_rate"), "lost_avg_recency": F.max("avg_recency")},
+        ),
+        _metrics(breakdowns.mean_order_value(cust), 10, {"mean_aov": F.max("mean_aov")}),
     ]
     out = parts[0]
     for p in parts[1:]:

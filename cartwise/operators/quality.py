@@ -128,7 +128,7 @@ def value_counts(df: DataFrame, columns: list[str], keep_nulls: bool = False) ->
 
 def purchase_audit(raw: DataFrame, order_col: str = "row_id") -> DataFrame:
     """One-row audit: repeats, age-column agreement, amount reconciliation, missing labels."""
-    dup = duplicate_count(raw, order_col).select("duplicate_rows")
+    dup = duplicate_count(raw, order_col).select("duplicate_rows").scalar()
     age_bad = _mismatch(F.col("customer_age"), F.col("age"))
     amt_bad = _mismatch(F.col("total_amount"), _expected_amount())
     rows = raw.agg(
@@ -138,9 +138,9 @@ def purchase_audit(raw: DataFrame, order_col: str = "row_id") -> DataFrame:
         F.count_if(F.col("returns").isNull()).alias("null_returns"),
         F.count_if(F.col("churn").isNull()).alias("null_churn"),
     )
-    return rows.crossJoin(dup).select(
+    return rows.select(
         "row_count",
-        "duplicate_rows",
+        dup.alias("duplicate_rows"),
         (F.col("age_mismatches") == 0).alias("ages_identical"),
         "age_mismatches",
         (F.col("amount_mismatches") == 0).alias("amounts_identical"),

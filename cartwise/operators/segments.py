@@ -91,19 +91,22 @@ def segment_profiles(seg: DataFrame) -> DataFrame:
 
 
 def segment_contribution(seg: DataFrame) -> DataFrame:
-    """Each segment's share of customers and of total lifetime revenue."""
+    """Each segment's share of customers and of total lifetime revenue.
+
+    Every customer has a segment, so the totals are sums over the (at most five)
+    per-segment rows; they are read as one scalar subquery, and the segmented table
+    is aggregated once.
+    """
     per = seg.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("clv_exact").alias("revenue_exact")
     )
-    totals = seg.agg(F.count(F.lit(1)).alias("all_customers"), F.sum("clv_exact").alias("all_revenue"))
-    return per.crossJoin(F.broadcast(totals)).select(
+    totals = per.agg(F.struct(F.sum("customers").alias("n"), F.sum("revenue_exact").alias("rev"))).scalar()
+    return per.select(
         "segment",
         "customers",
-        (F.col("customers") / F.col("all_customers")).alias("customer_share"),
+        (F.col("customers") / totals["n"]).alias("customer_share"),
         F.coalesce(F.col("revenue_exact"), F.lit(0)).cast("double").alias("revenue"),
-        F.try_divide(F.col("revenue_exact").cast("double"), F.col("all_revenue").cast("double")).alias(
-            "revenue_share"
-        ),
+        F.try_divide(F.col("revenue_exact").cast("double"), totals["rev"].cast("double")).alias("revenue_share"),
     )
 
 

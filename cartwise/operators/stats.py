@@ -119,13 +119,10 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
     """Equal-width bins over [min, max]; the last bin includes the maximum; empty bins kept."""
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     stats = _range_stats(values, "v")
+    rng = stats.select(F.struct("lo", "hi")).scalar()
+    lo, hi = rng["lo"], rng["hi"]
     counted = (
-        values.crossJoin(F.broadcast(stats.select("lo", "hi")))
-        .select(
-            F.least(
-                F.floor((F.col("v") - F.col("lo")) * F.lit(bins) / (F.col("hi") - F.col("lo"))) + 1, F.lit(bins)
-            ).cast("int").alias("bin")
-        )
+        values.select(F.least(F.floor((F.col("v") - lo) * F.lit(bins) / (hi - lo)) + 1, F.lit(bins)).cast("int").alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
@@ -142,34 +139,34 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
 def kernel_density(df: DataFrame, col: str, points: int = 200, bins: int = 20) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points from min to max (Scott bandwidth).
 
-    Values are first counted per distinct value; the grid sums are then one aggregate
-    with one expression per grid point, so no pair of rows is ever formed.
-    ``scaled`` multiplies by n x bin width, the histogram's count scale.
+    Values are first counted per distinct value; each distinct value then meets every
+    grid point through one explode, and one grouped sum per grid point follows, so no
+    pair of rows is ever formed. ``scaled`` multiplies by n x bin width, the
+    histogram's count scale. The one-row statistics are read as a scalar subquery;
+    there is no output when the bandwidth is undefined.
     """
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     stats = _range_stats(values, "v").where((F.col("n") >= 2) & (F.col("sd") > 0))
     stats = stats.withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+    st = stats.select(F.struct("n", "h", "vmin", "vmax", "lo", "hi")).scalar()
     vc = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    joined = vc.crossJoin(F.broadcast(stats))
-    step = (F.col("vmax") - F.col("vmin")) / F.lit(points - 1)
-    sums = []
-    for i in range(points):
-        g = F.col("vmin") + F.lit(i) * step
-        z = (g - F.col("v")) / F.col("h")
-        sums.append(F.sum(F.col("c") * F.exp(-(z * z) / 2)).alias(f"k{i}"))
-    per = joined.groupBy("n", "h", "vmin", "vmax", "lo", "hi").agg(*sums)
-    norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    width = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    structs = [
-        F.struct(
-            F.lit(i + 1).alias("point"),
-            (F.col("vmin") + F.lit(i) * step).alias("age_value"),
-            (F.col(f"k{i}") / norm).alias("density"),
-            (F.col(f"k{i}") / norm * F.col("n") * width).alias("scaled"),
-        )
-        for i in range(points)
-    ]
-    return per.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+    grid = vc.select(
+        "v", "c", st.alias("st"), F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")
+    ).where(F.col("st.h").isNotNull())
+    step = (F.col("st.vmax") - F.col("st.vmin")) / F.lit(points - 1)
+    g = F.col("st.vmin") + F.col("i") * step
+    z = (g - F.col("v")) / F.col("st.h")
+    per = grid.groupBy("i").agg(
+        F.first("st").alias("st"), F.first(g).alias("g"), F.sum(F.col("c") * F.exp(-(z * z) / 2)).alias("k")
+    )
+    norm = F.col("st.n") * F.col("st.h") * F.lit(math.sqrt(2 * math.pi))
+    width = (F.col("st.hi") - F.col("st.lo")) / F.lit(bins)
+    return per.select(
+        (F.col("i") + 1).cast("int").alias("point"),
+        F.col("g").alias("age_value"),
+        (F.col("k") / norm).alias("density"),
+        (F.col("k") / norm * F.col("st.n") * width).alias("scaled"),
+    )
 
 
 def box_fences(df: DataFrame, key: str, value: str, quartiles: Column | None = None) -> DataFrame:
@@ -318,12 +315,20 @@ def bootstrap_band(
         .where(F.col("slope").isNotNull())
     )
     full = linear_fit(indexed, "x", "y").select(F.col("slope").alias("fs"), F.col("intercept").alias("fi"))
-    rng = indexed.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    grid = rng.crossJoin(full).select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
-    ).withColumn("age_value", F.col("lo") + (F.col("point") - 1) * (F.col("hi") - F.col("lo")) / F.lit(points - 1))
-    vals = grid.crossJoin(fits).select(
-        "point", "age_value", "fs", "fi", (F.col("intercept") + F.col("slope") * F.col("age_value")).alias("v")
+    # The full-sample line and the x range are one-row aggregates, read as scalars;
+    # each resample's line is evaluated at every grid point by one explode per fit.
+    line = full.select(F.struct("fs", "fi")).scalar()
+    rng = indexed.agg(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
+    at_point = (
+        fits.select("slope", "intercept", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+        .withColumn("age_value", rng["lo"] + (F.col("point") - 1) * (rng["hi"] - rng["lo"]) / F.lit(points - 1))
+    )
+    vals = at_point.select(
+        "point",
+        "age_value",
+        line["fs"].alias("fs"),
+        line["fi"].alias("fi"),
+        (F.col("intercept") + F.col("slope") * F.col("age_value")).alias("v"),
     )
     q = F.percentile("v", F.array(F.lit(0.025), F.lit(0.975)))
     return vals.groupBy("point", "age_value", "fs", "fi").agg(q.alias("q")).select(
