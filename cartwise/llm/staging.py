@@ -43,6 +43,18 @@ def _slot(ids: Column, log2_bits: int) -> Column:
     return F.xxhash64(ids).bitwiseAND((1 << log2_bits) - 1)
 
 
+def slot_bitmap(slots: DataFrame, log2_bits: int) -> np.ndarray:
+    """A bitmap with a bit for each value of the column ``slot``, all below 2^log2_bits."""
+    words = (
+        slots.groupBy(F.shiftright("slot", 5).cast("int").alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, CAST(slot & 31 AS INT))")).alias("bits"))
+        .toArrow()
+    )
+    table = np.zeros(1 << (log2_bits - 5), np.uint32)
+    table[np.asarray(words["word"])] = np.asarray(words["bits"]).astype(np.uint32)
+    return table
+
+
 class IdFilter:
     """A bitmap of fixed size over hashed ids: no member is missed, few others pass.
 
@@ -52,16 +64,8 @@ class IdFilter:
 
     def __init__(self, ids: DataFrame, log2_bits: int = 22):
         """``ids`` has one column of integer ids."""
-        slot = _slot(ids[0], log2_bits)
-        words = (
-            ids.select(slot.alias("slot"))
-            .groupBy(F.shiftright("slot", 5).cast("int").alias("word"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, CAST(slot & 31 AS INT))")).alias("bits"))
-            .toArrow()
-        )
-        table = np.zeros(1 << (log2_bits - 5), np.uint32)
-        table[np.asarray(words["word"])] = np.asarray(words["bits"]).astype(np.uint32)
         self.log2_bits = log2_bits
+        table = slot_bitmap(ids.select(_slot(ids[0], log2_bits).alias("slot")), log2_bits)
         self.bitmap = ids.sparkSession.sparkContext.broadcast(table.tobytes())
 
     def apply(self, df: DataFrame, column: str) -> DataFrame:
