@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm.components import connected_components
+from cartwise.llm.sketches import bucket_counts
 from cartwise.llm.staging import IdFilter, slices, stage
 from cartwise.llm.words import finish, hash_words, ngram_hashes, split_words
 from cartwise.sources.tables import read_table
@@ -39,40 +40,16 @@ def _shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
-def _frequency_sketch(docs: DataFrame, words: int):
-    """Broadcast counts of n-grams by hash bucket, over the whole corpus."""
-    blocks, width = 64, (1 << SKETCH_BITS) // 64
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SKETCH_BITS, np.int64)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                codes, distinct, _ = split_words(pc.ascii_lower(part.column("text")))
-                grams = ngram_hashes(hash_words(distinct)[codes], tuple(range(words)))
-                total += np.bincount((grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(total))
-        if total.any():
-            rows = total.reshape(blocks, width)
-            yield pa.RecordBatch.from_pydict({"block": np.arange(blocks, dtype=np.int32), "counts": [r.tobytes() for r in rows]})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.int64)
-        for block, counts in sums.items():
-            yield pa.RecordBatch.from_pydict({"block": np.array([block], np.int32), "counts": [counts.tobytes()]})
-
-    schema = "block int, counts binary"
-    summed = docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
-    table = np.zeros((blocks, width), np.uint32)
-    for row in summed.toLocalIterator():
-        table[row["block"]] = np.minimum(np.frombuffer(row["counts"], np.int64), 2**32 - 1)
-    return docs.sparkSession.sparkContext.broadcast(table.tobytes())
+def _ngrams(texts: pa.Array, words: int) -> np.ndarray:
+    """The n-gram hashes of a block of texts."""
+    codes, distinct, _ = split_words(pc.ascii_lower(texts))
+    return ngram_hashes(hash_words(distinct)[codes], tuple(range(words)))
 
 
 def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: size and signature of its set, its rarest n-grams, and how common all are."""
-    sketch = _frequency_sketch(docs, words)
+    counts = np.minimum(bucket_counts(docs, lambda texts: _ngrams(texts, words), SKETCH_BITS), 2**32 - 1)
+    sketch = docs.sparkSession.sparkContext.broadcast(counts.astype(np.uint32).tobytes())
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = np.frombuffer(sketch.value, np.uint32)
