@@ -22,10 +22,8 @@ from cartwise.llm.suffixes import common_prefixes, suffix_array
 from cartwise.llm.words import MIX, finish
 from cartwise.sources.tables import read_table
 
-#: Bytes in a gram.
-GRAM = 24
-#: Strings in a slice at most, so that its checksum covers few bytes.
-SLICE = 128
+#: Bytes in a gram: enough that chance hardly repeats one. Strings must be longer.
+GRAM = 64
 #: Fixes the size of the broadcast gram counts (1 MB).
 COUNT_BITS = 18
 #: Bytes that one suffix array takes before the next begins; slices with one anchor stay together.
@@ -75,13 +73,9 @@ def _slices(data: np.ndarray, starts: np.ndarray, level: np.ndarray, length: int
     text = np.searchsorted(starts, at, side="right") - 1
     at, text = at[at <= last[text]], text[at <= last[text]]
     count = np.minimum(np.append(at[1:], len(data)), last[text] + 1) - at
-    pieces = -(-count // SLICE)
-    piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    text, count, at = np.repeat(text, pieces), np.repeat(count, pieces) - piece * SLICE, np.repeat(at, pieces) + piece * SLICE
-    count = np.minimum(count, SLICE)
     end = at + count + length - 1 - GRAM
     check = count.astype(np.uint64)
-    for step in range(0, SLICE + length - 1, GRAM):
+    for step in range(0, 2 * length - GRAM, GRAM):
         check = (check + grams[np.minimum(at + step, end)]) * MIX
         check ^= check >> np.uint64(29)
     return text, at - starts[text], count, anchors[at], finish(check)

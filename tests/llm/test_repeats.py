@@ -31,7 +31,7 @@ def test_suffixes_in_order():
         assert suffix_array(np.array(text, np.int16)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-@pytest.mark.parametrize("length,array_bytes", [(40, 1 << 20), (57, 300), (200, 5000)])
+@pytest.mark.parametrize("length,array_bytes", [(70, 1 << 20), (97, 300), (200, 5000)])
 def test_matches_plain_counting(spark, monkeypatch, length, array_bytes):
     monkeypatch.setattr(repeats, "ARRAY_BYTES", array_bytes)
     rng = random.Random(length)
