@@ -77,16 +77,16 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of document ids whose whole sets are similar enough."""
     pairs = stage(pairs, "pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    linked = IdFilter(pairs.select(F.explode(F.array("a", "b")).alias("id")))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(linked.members, batches):
             for part in slices(batch, "text"):
                 sets = [s.view(np.int64) for s in _shingle_sets(part.column("text"), words)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "grams"])
 
-    near = IdFilter(ids).apply(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id")
-    sets = stage(near.mapInArrow(build, "id long, grams array<long>"), "sets")
+    doc_id = F.col("doc_id").cast("long")
+    sets = stage(docs.select(doc_id.alias("doc_id"), "text", linked.slot(doc_id)).mapInArrow(build, "id long, grams array<long>"), "sets")
     both = pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     union = F.size("grams_a") + F.size("grams_b") - shared

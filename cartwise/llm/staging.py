@@ -68,21 +68,21 @@ class IdFilter:
         table = slot_bitmap(ids.select(_slot(ids[0], log2_bits).alias("slot")), log2_bits)
         self.bitmap = ids.sparkSession.sparkContext.broadcast(table.tobytes())
 
-    def apply(self, df: DataFrame, column: str) -> DataFrame:
-        """The rows whose id may be a member."""
-        bitmap, schema, others = self.bitmap, df.schema, df.columns
+    def slot(self, ids: Column) -> Column:
+        """What :meth:`members` needs as the last column of a batch."""
+        return _slot(ids, self.log2_bits).alias("__slot")
 
-        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = np.frombuffer(bitmap.value, np.uint32)
-            for batch in batches:
-                slot = np.asarray(batch.column(len(others)))
-                hit = (table[slot >> 5] >> (slot & 31).astype(np.uint32)) & 1
-                yield batch.select(list(range(len(others)))).filter(pa.array(hit.astype(bool)))
+    def members(self, batch: pa.RecordBatch, wanted: bool = True) -> pa.RecordBatch:
+        """The rows whose id may be a member (or surely isn't one), without the last column."""
+        table = np.frombuffer(self.bitmap.value, np.uint32)
+        slot = np.asarray(batch.column(batch.num_columns - 1))
+        hit = (table[slot >> 5] >> (slot & 31).astype(np.uint32)) & 1
+        return batch.select(list(range(batch.num_columns - 1))).filter(pa.array(hit == wanted))
 
-        slotted = df.select(*[df[c] for c in others], _slot(df[column], self.log2_bits).alias("__slot"))
-        return slotted.mapInArrow(keep, schema)
+    def apply(self, df: DataFrame, column: str, wanted: bool = True) -> DataFrame:
+        """The rows of ``df`` whose id may be a member (or surely isn't one)."""
 
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (self.members(batch, wanted) for batch in batches)
 
-def shared_partitions(spark: SparkSession) -> int:
-    """Number of shuffle partitions that the session asks for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return df.select("*", self.slot(df[column])).mapInArrow(keep, df.schema)
