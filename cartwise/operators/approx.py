@@ -34,7 +34,7 @@ def approx_distinct_customers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("customer_id", rsd).alias("approx"), F.count(F.lit(1)).alias("purchases")
     ).select(F.lit(None).cast("timestamp_ntz").alias("month_start"), "approx", "purchases")
     est = per_month.unionByName(overall)
-    limit = int(EXACT_BELOW * 1.1)
+    limit = int(EXACT_BELOW * 1.1)  # what the sketch may make of a smaller count
     small = est.where(F.col("approx") < limit).select("month_start")
     # Exact counts only for the small groups (at most one row per month, broadcast).
     small_rows = tx.join(F.broadcast(small), tx.month_start.eqNullSafe(small.month_start), "left_semi")
@@ -42,13 +42,13 @@ def approx_distinct_customers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count_distinct("customer_id").alias("exact")
     )
     exact_all = (
-        tx.join(F.broadcast(small.where(F.col("month_start").isNull()).limit(1)), how="left_semi")
+        tx.where(overall.select("approx").scalar() < limit)
         .agg(F.count_distinct("customer_id").alias("exact"))
         .select(F.lit(None).cast("timestamp_ntz").alias("month_start"), "exact")
     )
     exact = exact_m.unionByName(exact_all)
     return est.join(exact, est.month_start.eqNullSafe(exact.month_start), "left").select(
-        est.month_start, F.coalesce(F.col("exact"), F.col("approx")).alias("customers"), "purchases"
+        est.month_start, F.when(F.col("approx") < limit, F.col("exact")).otherwise(F.col("approx")).alias("customers"), "purchases"
     )
 
 

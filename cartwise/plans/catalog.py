@@ -48,8 +48,8 @@ def _segmented(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cleaning steps
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """The typed, standardised purchase table; one row per raw row."""
-    return _clean(spark, root).select(*CLEAN_COLUMNS)
+    """The typed, standardised purchase table; one row per raw row, also written as headed CSV."""
+    return export_clean_csv(spark, root)
 
 
 def enrich_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -309,7 +309,7 @@ def insight_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- audit
 def table_shape(spark: SparkSession, root: str) -> DataFrame:
-    return quality.table_shape([("raw", _raw(spark, root)), ("clean", clean_transactions(spark, root))])
+    return quality.table_shape([("raw", _raw(spark, root)), ("clean", _clean(spark, root).select(*CLEAN_COLUMNS))])
 
 
 def schema_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -438,7 +438,7 @@ def purchase_file_rejects(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- stored outputs
 def export_clean_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean table as a headed CSV folder and return the rows read back."""
-    return csv_export.export_verified(clean_transactions(spark, root), new_work_dir(spark, "clean-csv"))
+    return csv_export.export_verified(_clean(spark, root).select(*CLEAN_COLUMNS), new_work_dir(spark, "clean-csv"))
 
 
 def analysis_run(spark: SparkSession, root: str) -> DataFrame:
@@ -476,55 +476,57 @@ def segment_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- event feed streams
-_FEED = "purchase_events.parquet"
+def _feed(root: str) -> str:
+    """A pattern that matches the feed's table, whether it is one file or a folder of part files."""
+    return f"{root}/purchase_events.parque[t]"
 
 
 def stream_ingest_events(spark: SparkSession, root: str) -> DataFrame:
     """Stream the event feed into a clean purchase table, once per event."""
-    return jobs.run_ingest_events(spark, root, new_work_dir(spark, "stream-ingest"), _FEED).select(
+    return jobs.run_ingest_events(spark, _feed(root), new_work_dir(spark, "stream-ingest")).select(
         *[c.strip().split(" ")[0] for c in jobs.INGEST_SCHEMA.split(",")]
     )
 
 
 def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_monthly_revenue(spark, root, new_work_dir(spark, "stream-monthly"), _FEED)
+    return jobs.run_monthly_revenue(spark, _feed(root), new_work_dir(spark, "stream-monthly"))
 
 
 def stream_hourly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_hourly_category_revenue(spark, root, new_work_dir(spark, "stream-hourly"), _FEED)
+    return jobs.run_hourly_category_revenue(spark, _feed(root), new_work_dir(spark, "stream-hourly"))
 
 
 def stream_payment_method_share(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_payment_method_share(spark, root, new_work_dir(spark, "stream-payments"), _FEED)
+    return jobs.run_payment_method_share(spark, _feed(root), new_work_dir(spark, "stream-payments"))
 
 
 def stream_churn_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_churn_by_category(spark, root, new_work_dir(spark, "stream-churn"), _FEED)
+    return jobs.run_churn_by_category(spark, _feed(root), new_work_dir(spark, "stream-churn"))
 
 
 def stream_customer_state(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_customer_state(spark, root, new_work_dir(spark, "stream-state"), _FEED)
+    return jobs.run_customer_state(spark, _feed(root), new_work_dir(spark, "stream-state"))
 
 
 def stream_late_events(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_late_events(spark, root, new_work_dir(spark, "stream-late"), _FEED)
+    return jobs.run_late_events(spark, _feed(root), new_work_dir(spark, "stream-late"))
 
 
 def stream_duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.run_duplicate_deliveries(spark, root, new_work_dir(spark, "stream-duplicates"), _FEED)
+    return jobs.run_duplicate_deliveries(spark, _feed(root), new_work_dir(spark, "stream-duplicates"))
 
 
 def stream_customer_features_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Customer features over export rows plus the event feed, merged batch by batch."""
     return jobs.run_features_refresh(
-        spark, root, new_work_dir(spark, "stream-refresh"), _clean(spark, root), _FEED
+        spark, _feed(root), new_work_dir(spark, "stream-refresh"), _clean(spark, root)
     ).select(*CUSTOMER_COLUMNS)
 
 
 def all_sources_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue, purchases and customers of the export, the landed files and the feed."""
     sources = [
-        ("export", clean_transactions(spark, root)),
+        ("export", _clean(spark, root)),
         ("files", ingest_purchase_files(spark, root)),
         ("events", stream_ingest_events(spark, root)),
     ]

@@ -3,6 +3,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from cartwise.plans import catalog
 from cartwise.sources import tables
 from cartwise.streaming import jobs
 
@@ -57,3 +58,14 @@ def test_duplicates_and_state(spark, data_dir, scratch):
     assert dup.count() == want
     state = jobs.run_customer_state(spark, src, scratch + "/state")
     assert state.agg(F.sum("frequency")).first()[0] == events.select("event_id").distinct().count()
+
+
+def test_feed_folder_with_the_newest_events_first(spark, data_dir, scratch):
+    events = feed(spark, data_dir)
+    newest_first = events.withColumn("arrival_ts_s", -F.col("arrival_ts_s"))
+    land(spark, newest_first, f"{scratch}/purchase_events.parquet", 3)
+    distinct = events.select("event_id").distinct().count()
+    assert catalog.stream_ingest_events(spark, scratch).count() == distinct
+    assert catalog.stream_monthly_revenue(spark, scratch).agg(F.sum("purchases")).first()[0] == distinct
+    twice = events.groupBy("event_id").count().where("count > 1").count()
+    assert catalog.stream_duplicate_deliveries(spark, scratch).count() == twice
