@@ -16,7 +16,7 @@ from cartwise.functions.text import clean_label, strip_ws
 from cartwise.functions.time import month_period as _month_period
 from cartwise.functions.time import month_start as _month_start
 from cartwise.functions.time import parse_ts
-from cartwise.operators import approx, breakdowns, cleaning, feature_store, features, insights, propensity, quality, segments, stats
+from cartwise.operators import approx, breakdowns, cleaning, feature_store, features, habits, insights, propensity, quality, segments, stats
 from cartwise.operators.ranking import add_rank, quantile_bucket as _quantile_bucket
 from cartwise.schema import CLEAN_COLUMNS, CUSTOMER_COLUMNS, CUSTOMER_NUMERIC, TX_NUMERIC
 from cartwise.session import new_work_dir
@@ -548,6 +548,19 @@ def all_sources_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+# ---------------------------------------------------------------- buying habits
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return habits.cohort_retention(_clean(spark, root))
+
+
+def customer_lifetime_trend(spark: SparkSession, root: str) -> DataFrame:
+    return habits.customer_lifetime_trend(_clean(spark, root))
+
+
+def frequently_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return habits.frequently_bought_together(_clean(spark, root))
+
+
 # ---------------------------------------------------------------- approximate and learned
 def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_distinct_customers(_clean(spark, root))
