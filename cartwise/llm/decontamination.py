@@ -82,12 +82,13 @@ def _seed_hits(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, seed long, at long")
 
 
-def _best_stretch(equal: np.ndarray, percent: int) -> tuple[int, int]:
-    """The stretch with the most equal words for its length, where ``percent`` of them balance."""
+def _longest_stretch(equal: np.ndarray, percent: int) -> tuple[int, int]:
+    """The longest stretch of which at least ``percent`` per cent are equal words."""
     sums = np.concatenate([[0], np.cumsum(np.where(equal, 100 - percent, -percent))])
-    lowest = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - lowest))
-    return int(np.flatnonzero(sums[: end + 1] == lowest[end])[0]), end
+    # A stretch has enough equal words if the sum at its start is no higher than at its end.
+    starts = np.searchsorted(-np.minimum.accumulate(sums), -sums)
+    end = int(np.argmax(np.arange(len(sums)) - starts))
+    return int(starts[end]), end
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 80, least: int = 13) -> DataFrame:
@@ -100,7 +101,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
 
     Returns one row for each document and item that overlap: ``doc_id``, ``item_id``,
     ``first_word`` (a place in the document), ``n_words`` and ``n_equal`` of the longest
-    overlap, which is all of the item or the stretch with the best balance of equal words. Null and empty texts, rows without an id and items of fewer than five words
+    overlap, which is all of the item or a stretch of it, given without replaced words at its
+    edges. Null and empty texts, rows without an id and items of fewer than five words
     overlap with nothing; rows that repeat an id count as one.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
@@ -123,11 +125,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
                         skip = max(0, -shift)
                         there = words[shift + skip : shift + len(item)]
                         equal = there == item[skip : skip + len(there)]
-                        for start, end in ((0, len(equal)), _best_stretch(equal, percent)):
-                            same = int(equal[start:end].sum())
-                            if 100 * same >= percent * (end - start):
-                                best = max(best, (end - start, same, -(shift + skip + start)))
-                    if best[0] >= min(least, len(item) * percent / 100):
+                        start, end = 0, len(equal)
+                        if 100 * int(equal.sum()) < percent * len(item):
+                            start, end = _longest_stretch(equal, percent)
+                            if end - start < least:
+                                continue
+                            inside = start + np.flatnonzero(equal[start:end])
+                            start, end = int(inside[0]), int(inside[-1]) + 1
+                        best = max(best, (end - start, int(equal[start:end].sum()), -(shift + skip + start)))
+                    if best[0]:
                         rows.append((doc_id, item_id, -best[2], best[0], best[1]))
                 columns = list(zip(*rows)) or [()] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "item_id", "first_word", "n_words", "n_equal"])

@@ -35,6 +35,31 @@ def test_finds_whole_partial_and_altered_passages(found):
         (11, 1): (30000, 40, 40), (11, 2): (30040, 30, 30), (13, 0): (0, 57, 57)}
 
 
+def test_finds_parts_with_replaced_words(spark):
+    rng = random.Random(6)
+    item = [f"w{i}" for i in range(200)]
+    some = lambda n: [f"x{rng.randrange(10**9)}" for _ in range(n)]
+    docs = {0: some(20) + [f"y{i}" if i % 5 == 2 else item[i] for i in range(50, 150)] + some(20)}
+    for i in range(1, 60):
+        size, first = rng.randrange(13, 40), rng.randrange(150)
+        part = item[first : first + size]
+        for at in rng.sample(range(size), size // 5):
+            part[at] = "y"
+        docs[i] = some(30) + part + some(30)
+    docs[60] = some(30) + item[40:50] + some(30)
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")
+    found = {r.doc_id: r for r in benchmark_overlaps(rows, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()}
+    assert (found[0].first_word, found[0].n_words, found[0].n_equal) == (20, 100, 80)
+    assert set(found) == set(range(60))
+
+
+def test_short_items_need_most_of_their_words(spark):
+    item = "a b c d e f g h"
+    docs = spark.createDataFrame([(1, "x a b c d e f y z x"), (2, "x a b c d e f g z x"), (3, "b c d e f g h")], "doc_id long, text string")
+    found = benchmark_overlaps(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.n_words, r.n_equal) for r in found.collect()} == {(2, 8, 7), (3, 7, 7)}
+
+
 def test_empty_tables(spark):
     none, one = spark.createDataFrame([], DOCS), spark.createDataFrame([(1, "a b c d e f", None)], ITEMS)
     assert benchmark_overlaps(none, one).collect() == []
