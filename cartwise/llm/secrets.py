@@ -30,10 +30,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}", 0, 32),
 )
+#: A private key up to its END line, however its lines are quoted or escaped. One without an
+#: END line goes on over header lines and base64, with line breaks as such or escaped.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\s|\\+[nr])*+[A-Za-z]+-[A-Za-z]+:\x20*[A-Za-z0-9,-]+)*[A-Za-z0-9+/=\s\\]*)"
+)
 #: Secrets with a form of their own: private keys, and tokens of code hosts and chat services.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )

@@ -44,6 +44,18 @@ def test_redaction_keeps_rows_and_columns(spark):
         (1, "", 0), (1, "a [assign] b", 9), (2, "[assign]!", 3), (3, "clean", 4), (4, "x [code_host] y [private_key].", 1)]
 
 
+def test_hides_whole_private_keys(spark):
+    # Made up for the test: no real keys.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: DES-EDE3-CBC,0A1B2C3D4E5F6071", ""]
+    body = ["MIIabc+/" * 8, "QRSxyz12" * 8, "Zm9v/w=="]
+    keys = [line_break.join([begin, *top, *body, *last]) for line_break in ("\n", "\r\n", r"\n", r"\r\n", r"\\n") for top in ([], headers) for last in ([end], [])]
+    keys.append('\\n" +\n    "'.join([begin, *body, end]))
+    docs = spark.createDataFrame([(i, f'{{"key": "{key}", "next": 1}}') for i, key in enumerate(keys)], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in redact_secrets(docs).collect()}
+    assert found == {i: '{"key": "[private_key]", "next": 1}' for i in range(len(keys))}
+
+
 def test_conditions_hold_for_every_match():
     assert mandatory_trigrams(r"[0-9a-f]{32,}") == ALWAYS
     assert trigrams_of(mandatory_trigrams("AKIA[A-Z0-9]+")) == {b"aki", b"kia"}
