@@ -151,13 +151,15 @@ class LanguageIdentifier(NamedTuple):
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageIdentifier:
     """Learn models from ``text`` and ``lang``, and calibrate what they reject.
 
-    Rows without a language or text teach nothing. Of languages with more than ``sample``
-    texts about that many are used, chosen by a hash of the text.
+    Rows without a language or text teach nothing, and copies of a text count as one. Of
+    languages with more than ``sample`` different texts about that many are used, chosen by a
+    hash of the text.
     """
-    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    sizes = known.groupBy("lang").count()
+    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("hash"))
+    sizes = stage(known.groupBy("lang").agg(F.count_distinct("hash").alias("count")), "language-sizes")
     chosen = known.join(F.broadcast(sizes) if sizes.count() <= 10000 else sizes, "lang")
-    chosen = stage(chosen.where(F.pmod(F.xxhash64("text"), F.col("count")) < sample).select("lang", "text"), "language-sample")
+    chosen = chosen.where(F.pmod("hash", "count") < sample).dropDuplicates(["lang", "hash"])
+    chosen = stage(chosen.select("lang", "text"), "language-sample")
     models = LanguageModels(_gram_counts(chosen))
     own = {lang: i for i, lang in enumerate(models.langs)}
     if not own:

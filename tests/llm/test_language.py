@@ -42,6 +42,13 @@ def test_held_out_texts_and_rejection(spark, labelled):
     assert found[904].lang_pred in SYLLABLES
 
 
+def test_copies_of_a_text_count_once(spark, labelled):
+    copies = labelled.where("lang = 'aa' AND text != ''").limit(1).crossJoin(spark.range(300)).select(labelled.columns)
+    for sample in (40, 1000):
+        once, often = learn_languages(labelled, sample), learn_languages(labelled.union(copies), sample)
+        assert np.allclose(once.usual, often.usual) and np.allclose(once.spread, often.spread)
+
+
 def test_nothing_to_learn_from(spark, labelled):
     docs = labelled.select("text", "lang")
     assert {r.lang_pred for r in identify_languages(docs, learn_languages(docs.where("false"))).collect()} == {"und"}
