@@ -18,7 +18,7 @@ from cartwise.functions.time import month_start as _month_start
 from cartwise.functions.time import parse_ts
 from cartwise.operators import approx, breakdowns, cleaning, feature_store, features, habits, insights, propensity, quality, segments, stats
 from cartwise.operators.ranking import add_rank, quantile_bucket as _quantile_bucket
-from cartwise.schema import CLEAN_COLUMNS, CUSTOMER_COLUMNS, CUSTOMER_NUMERIC, TX_NUMERIC
+from cartwise.schema import CLEAN_COLUMNS, CSV_HEADER, CUSTOMER_COLUMNS, CUSTOMER_NUMERIC, TX_NUMERIC
 from cartwise.session import new_work_dir
 from cartwise.plans import analysis
 from cartwise.sources import csv_export, file_loader, landed_csv, tables
@@ -406,7 +406,15 @@ def bootstrap_confidence_band(spark: SparkSession, root: str, resamples: int = 1
     return stats.bootstrap_band(sample, "age", "clv", resamples=resamples, points=100)
 
 
-# ---------------------------------------------------------------- landed CSV files
+# ---------------------------------------------------------------- CSV exports and landed CSV files
+def load_export_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The raw purchase table, written as a headed CSV export and read from its path."""
+    path = new_work_dir(spark, "export-csv")
+    export = tables.purchases(spark, root).orderBy("row_id").select(*[F.col(name).alias(title) for title, name in CSV_HEADER])
+    csv_export.write_csv(export, path)
+    return csv_export.read_export(spark, path)
+
+
 def read_purchase_csv(spark: SparkSession, root: str) -> DataFrame:
     """Text fields of every landed data line, bound by each file's header."""
     return landed_csv.read_purchase_csv(tables.purchase_files(spark, root))
