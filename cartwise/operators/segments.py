@@ -113,12 +113,11 @@ def segment_contribution(seg: DataFrame) -> DataFrame:
 def lost_segment_metrics(seg: DataFrame, segment: str = LOST) -> DataFrame:
     """Exactly one row: the segment's size, mean return rate and mean recency.
 
-    All three are null when the segment has no customers.
+    Without customers the size is 0 and both means are null.
     """
     is_seg = F.col("segment") == F.lit(segment)
-    count = F.count_if(is_seg)
     return seg.agg(
-        F.when(count > 0, count).alias("customer_count"),
+        F.count_if(is_seg).alias("customer_count"),
         F.avg(F.when(is_seg, F.col("return_rate"))).alias("avg_return_rate"),
         F.avg(F.when(is_seg, F.col("recency"))).alias("avg_recency"),
     )

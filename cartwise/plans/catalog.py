@@ -16,12 +16,15 @@ from cartwise.functions.text import clean_label, strip_ws
 from cartwise.functions.time import month_period as _month_period
 from cartwise.functions.time import month_start as _month_start
 from cartwise.functions.time import parse_ts
-from cartwise.operators import approx, breakdowns, cleaning, feature_store, features, habits, insights, propensity, quality, segments, stats
+from cartwise.operators import (
+    approx, breakdowns, campaigns, cleaning, clusters, feature_store, features, forecast, habits, history, insights, propensity, quality, segments,
+    stats)
 from cartwise.operators.ranking import add_rank, quantile_bucket as _quantile_bucket
 from cartwise.schema import CLEAN_COLUMNS, CSV_HEADER, CUSTOMER_COLUMNS, CUSTOMER_NUMERIC, TX_NUMERIC
 from cartwise.session import new_work_dir
 from cartwise.plans import analysis
 from cartwise.sources import csv_export, file_loader, landed_csv, tables
+from cartwise.sources.store import stored
 from cartwise.streaming import jobs
 
 
@@ -42,8 +45,13 @@ def _customers(spark: SparkSession, root: str) -> DataFrame:
     return features.customer_features(_clean(spark, root), keep_exact=True)
 
 
+def _stored_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The customers as a stored table, for rankings, which read their input several times."""
+    return stored(_customers(spark, root), "customers")
+
+
 def _segmented(spark: SparkSession, root: str) -> DataFrame:
-    return segments.rfm_segments(_customers(spark, root))
+    return segments.rfm_segments(_stored_customers(spark, root))
 
 
 # ---------------------------------------------------------------- cleaning steps
@@ -178,7 +186,7 @@ _RANK_METRICS = {"recency": "recency", "frequency": "frequency", "clv": "clv_exa
 
 def ordinal_rank(spark: SparkSession, root: str, metric: str = "clv", direction: str = "ascending") -> DataFrame:
     """Rank 1..n of customers by a metric, ties by ascending customer id."""
-    cust = _customers(spark, root)
+    cust = _stored_customers(spark, root)
     m = _RANK_METRICS[metric]
     ranked, _ = add_rank(cust, m, "rank", descending=direction == "descending")
     return ranked.where(F.col("rank").isNotNull()).select(
@@ -188,7 +196,7 @@ def ordinal_rank(spark: SparkSession, root: str, metric: str = "clv", direction:
 
 def quantile_bucket(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Five equal-as-possible quantile buckets of the default ranking."""
-    cust = _customers(spark, root)
+    cust = _stored_customers(spark, root)
     ranked, n = add_rank(cust, "clv_exact", "rank")
     return ranked.where(F.col("rank").isNotNull()).select(
         "customer_id", "rank", _quantile_bucket("rank", n, k).alias("bucket")
@@ -196,7 +204,7 @@ def quantile_bucket(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
-    return segments.rfm_scores(_customers(spark, root)).select("customer_id", "r_score", "f_score", "m_score")
+    return segments.rfm_scores(_stored_customers(spark, root)).select("customer_id", "r_score", "f_score", "m_score")
 
 
 def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -303,7 +311,7 @@ def mean_order_value(spark: SparkSession, root: str) -> DataFrame:
 def insight_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The numbers behind the ten business insights, as named metrics."""
     clean = _clean(spark, root)
-    cust = features.customer_features(clean, keep_exact=True)
+    cust = _stored_customers(spark, root)
     return insights.insight_metrics(clean, cust, segments.rfm_segments(cust))
 
 
@@ -474,7 +482,7 @@ def customer_features_upsert(spark: SparkSession, root: str) -> DataFrame:
 def segment_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Customers by segment before and after the landed file purchases are merged."""
     old = _segmented(spark, root).select("customer_id", F.col("segment").alias("old_segment"))
-    new_cust = feature_store.customer_table(spark, _upserted_store(spark, root), keep_exact=True)
+    new_cust = stored(feature_store.customer_table(spark, _upserted_store(spark, root), keep_exact=True), "merged-customers")
     new = segments.rfm_segments(new_cust).select("customer_id", F.col("segment").alias("new_segment"))
     return (
         new.join(old, "customer_id", "left")
@@ -556,6 +564,47 @@ def all_sources_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def stream_return_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """One offer for each returned purchase of the feed, with the customer's segment from the export."""
+    return jobs.run_return_recovery(spark, _feed(root), new_work_dir(spark, "stream-recovery"), _segmented(spark, root))
+
+
+# ---------------------------------------------------------------- customers over time
+def customer_attribute_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of a customer's age, gender and churn label with the time it held."""
+    return history.attribute_history(_clean(spark, root)).select(
+        "customer_id", "version", "valid_from", "valid_to", "age", "gender", "churn", "purchases")
+
+
+def segment_transitions_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Customers by their segment at each month's end and at the end of the month before."""
+    return history.segment_transitions_by_month(_clean(spark, root))
+
+
+def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Five groups of customers learned from their behaviour; a profile of each is stored."""
+    segmented = _segmented(spark, root)
+    points = stored(clusters.behaviour_points(segmented), "customer-points")
+    start = F.array_position(F.array(*map(F.lit, segments.SEGMENTS)), F.col("segment")).cast("int")
+    clustered = clusters.customer_clusters(points, start)
+    clusters.cluster_profiles(clustered).write.parquet(new_work_dir(spark, "cluster-profiles"))
+    return clustered.select("customer_id", "cluster")
+
+
+def campaign_audience(spark: SparkSession, root: str) -> DataFrame:
+    """The customers whom each recommended campaign should reach."""
+    return campaigns.campaign_audience(_clean(spark, root), _segmented(spark, root))
+
+
+def spend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's spend in the next 90 days; the model and its errors are stored."""
+    work = new_work_dir(spark, "spend-model")
+    features_ = stored(forecast.spend_features(_clean(spark, root)), "spend-features")
+    result, error, constant_error = forecast.spend_forecast(features_, f"{work}/model")
+    spark.createDataFrame([(error, constant_error)], "test_error double, constant_error double").write.parquet(f"{work}/metrics")
+    return result
+
+
 # ---------------------------------------------------------------- buying habits
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return habits.cohort_retention(_clean(spark, root))
@@ -583,7 +632,7 @@ def approx_amount_box_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_rfm_segments(_customers(spark, root)).select(
+    return approx.approx_rfm_segments(_stored_customers(spark, root)).select(
         "customer_id", "r_score", "f_score", "m_score", "segment"
     )
 
@@ -591,6 +640,6 @@ def approx_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
 def churn_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Churn probability per customer from a model stored under the checkpoint folder."""
     work = new_work_dir(spark, "churn-model")
-    scored, auc = propensity.churn_propensity(_customers(spark, root), f"{work}/model")
+    scored, auc = propensity.churn_propensity(_stored_customers(spark, root), f"{work}/model")
     spark.createDataFrame([(float(auc),)], "test_auc double").write.mode("overwrite").parquet(f"{work}/metrics")
     return scored

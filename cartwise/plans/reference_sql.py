@@ -279,7 +279,7 @@ def reference_queries() -> dict[str, str]:
     )
     q["lost_segment_metrics"] = _with(
         "scored",
-        "SELECT nullif(count(*) FILTER (WHERE segment = 'Lost Customers'), 0) AS customer_count, "
+        "SELECT count(*) FILTER (WHERE segment = 'Lost Customers') AS customer_count, "
         "avg(return_rate) FILTER (WHERE segment = 'Lost Customers') AS avg_return_rate, "
         "avg(recency) FILTER (WHERE segment = 'Lost Customers') AS avg_recency FROM seg",
     )

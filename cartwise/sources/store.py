@@ -11,9 +11,22 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.session import new_work_dir
+
 COMMITS = "_commits"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to a fresh folder and read it back.
+
+    For results that several jobs read, such as the customers behind a ranking: they are
+    worked out once, and a lost executor costs its own tasks only.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -69,3 +69,49 @@ def test_feed_folder_with_the_newest_events_first(spark, data_dir, scratch):
     assert catalog.stream_monthly_revenue(spark, scratch).agg(F.sum("purchases")).first()[0] == distinct
     twice = events.groupBy("event_id").count().where("count > 1").count()
     assert catalog.stream_duplicate_deliveries(spark, scratch).count() == twice
+
+
+def test_recovery_offers_survive_a_stop(spark, data_dir, scratch):
+    events, src = feed(spark, data_dir), scratch + "/feed"
+    cut = events.approxQuantile("arrival_ts_s", [0.5], 0.0)[0]
+    some = events.select("customer_id").distinct().where("customer_id % 2 = 0")
+    customers = some.selectExpr("customer_id", "'At Risk' AS segment", "1.5 AS clv")
+    land(spark, events.where(F.col("arrival_ts_s") <= cut), src, 2)
+    jobs.run_return_recovery(spark, src, scratch + "/state", customers)
+    land(spark, events.where(F.col("arrival_ts_s") > cut), src, 2)
+    # Segments that change after the start don't change the offers.
+    resumed = jobs.run_return_recovery(spark, src, scratch + "/state", customers.withColumn("segment", F.lit("changed")))
+    once = jobs.run_return_recovery(spark, src, scratch + "/one", customers, files_per_batch=10)
+    assert rows(resumed.select("event_id")) == rows(events.where("returned = 1").select("event_id").distinct())
+    assert resumed.exceptAll(once).count() == once.exceptAll(resumed).count() == 0
+    assert {(r.customer_id % 2 == 0, r.segment, r.clv) for r in resumed.collect()} == {(True, "At Risk", 1.5), (False, None, None)}
+
+
+def test_order_of_files_does_not_matter(spark, data_dir, scratch):
+    events = feed(spark, data_dir)
+    one, parts = f"{scratch}/one", f"{scratch}/parts"
+    events.drop("arrival_ts_s").coalesce(1).sortWithinPartitions("arrival_ts").write.parquet(one)
+    land(spark, events.withColumn("arrival_ts_s", -F.col("arrival_ts_s")), parts, 4)  # the newest first
+    events.drop("arrival_ts_s").limit(0).write.mode("append").parquet(parts)
+    for run in (jobs.run_late_events, jobs.run_hourly_category_revenue):
+        want = run(spark, one, f"{scratch}/{run.__name__}-one")
+        got = run(spark, parts, f"{scratch}/{run.__name__}-parts", files_per_batch=1)
+        assert rows(got) == rows(want) != []
+        assert rows(run(spark, parts, f"{scratch}/{run.__name__}-parts")) == rows(want)
+
+
+def test_windows_close_once(spark, data_dir, scratch):
+    events, src = feed(spark, data_dir), f"{scratch}/feed"
+    land(spark, events, src, 5)
+    result = jobs.run_hourly_category_revenue(spark, src, f"{scratch}/state", files_per_batch=1)
+    assert result.agg(F.sum("purchases")).first()[0] == events.where("trim(product_category) != ''").select("event_id").distinct().count()
+    closed = spark.read.parquet(f"{scratch}/state/closed")
+    assert 0 < closed.count() == closed.select("window_start", "product_category").distinct().count() < result.count()
+
+
+def test_copies_that_arrive_later(spark, scratch):
+    event = "1L AS customer_id, timestamp_ntz'2023-07-01 10:00:00' AS event_ts"
+    rows_ = spark.sql(f"SELECT id % 2 AS event_id, {event}, timestamp_ntz'2023-07-01 10:00:00' + make_dt_interval(0, int(id)) AS arrival_ts FROM range(3)")
+    rows_.write.parquet(f"{scratch}/feed")
+    found = jobs.run_duplicate_deliveries(spark, f"{scratch}/feed", f"{scratch}/state").collect()
+    assert [(r.event_id, r.deliveries, r.first_arrival_ts.hour, r.last_arrival_ts.hour) for r in found] == [(0, 2, 10, 12)]
