@@ -47,7 +47,7 @@ def _ngrams(texts: pa.Array, words: int) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: size and signature of its set, its rarest n-grams, and how common all are."""
+    """Per document: size and signature of its set, its rarest n-grams and theirs, and how common all are."""
     counts = np.minimum(bucket_counts(docs, lambda texts: _ngrams(texts, words), SKETCH_BITS), 2**32 - 1)
     sketch = docs.sparkSession.sparkContext.broadcast(counts.astype(np.uint32).tobytes())
 
@@ -55,22 +55,24 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
         frequency = np.frombuffer(sketch.value, np.uint32)
         for batch in batches:
             for part in slices(batch, "text"):
-                sizes, signs, prefixes, common = [], [], [], []
+                sizes, signs, groups, prefixes, common = [], [], [], [], []
                 for grams in _shingle_sets(part.column("text"), words):
                     n = len(grams)
                     counts = frequency[(grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
                     keep = n - -(-percent * n // 100) + 1 if n else 0
                     sizes.append(n)
                     signs.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
-                    prefixes.append(grams[np.argsort(counts, kind="stable")[:keep]].view(np.int64))
-                    common.append(float(np.log1p(counts).mean()) if n else 0.0)
+                    prefix = grams[np.argsort(counts, kind="stable")[:keep]]
+                    groups.append(hashlib.blake2b(prefix.tobytes(), digest_size=16, salt=n.to_bytes(8, "little")).digest())
+                    prefixes.append(prefix.view(np.int64))
+                    common.append(round(100 * float(np.log1p(counts).mean())) if n else 0)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(signs, pa.binary()),
-                     pa.array(prefixes, pa.list_(pa.int64())), pa.array(common, pa.float64())],
-                    ["doc_id", "n_shingles", "sign", "prefix", "common"],
+                    [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(signs, pa.binary()), pa.array(groups, pa.binary()),
+                     pa.array(prefixes, pa.list_(pa.int64())), pa.array(common, pa.int32())],
+                    ["doc_id", "n_shingles", "sign", "group", "prefix", "common"],
                 )
 
-    schema = "doc_id long, n_shingles long, sign binary, prefix array<long>, common double"
+    schema = "doc_id long, n_shingles long, sign binary, group binary, prefix array<long>, common int"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(describe, schema)
 
 
@@ -86,7 +88,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "grams"])
 
     doc_id = F.col("doc_id").cast("long")
-    sets = stage(docs.select(doc_id.alias("doc_id"), "text", linked.slot(doc_id)).mapInArrow(build, "id long, grams array<long>"), "sets")
+    sets = docs.select(doc_id.alias("doc_id"), "text", linked.slot(doc_id)).mapInArrow(build, "id long, grams array<long>")
     both = pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     union = F.size("grams_a") + F.size("grams_b") - shared
@@ -111,12 +113,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     described = stage(_prefixes(docs, words, percent), "prefixes")
     known = described.where("doc_id IS NOT NULL AND n_shingles > 0")
-    classes = known.groupBy("sign").agg(
-        F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"), F.first("common").alias("common"))
-    classes = stage(classes.withColumn("group", F.xxhash64("n", "prefix")), "classes")
-    groups = classes.groupBy("group", "n", "prefix").agg(F.min("class_id").alias("head"), F.first("common").alias("common"))
-    entries = groups.select("group", "n", "head", "common", F.posexplode("prefix").alias("pos", "gram"))
-    shared = entries.groupBy("gram").agg(F.count("*").alias("size"), F.min_by(F.struct("head", "n", "pos"), F.struct(-F.col("common"), "head")).alias("top")).where("size > 1")
+    classes = known.groupBy("sign").agg(F.min("doc_id").alias("class_id"), F.first("group").alias("group"))
+    classes = stage(classes, "classes")
+    heads = classes.groupBy("group").agg(F.min("class_id").alias("head"))
+    classes = stage(classes.join(heads, "group").select("sign", "class_id", "head"), "groups")
+    first = known.join(heads, (F.col("doc_id") == F.col("head")) & (known["group"] == heads["group"]))
+    # One shuffle by n-gram serves both the count and the join with it.
+    entries = first.select("head", F.col("n_shingles").alias("n"), "common", F.posexplode("prefix").alias("pos", "gram")).repartition("gram")
+    shared = entries.groupBy("gram").agg(F.count("*").alias("size"), F.min(F.struct(-F.col("common"), "head", "n", "pos")).alias("top")).where("size > 1")
     entries = stage(entries.join(shared, "gram"), "entries")
 
     def near(n, i, m, j) -> str:
@@ -124,26 +128,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return f"least({n} - {i}, {m} - {j}) * {100 + percent} >= {percent} * ({n} + {m})"
 
     to_top = entries.where(f"head != top.head AND {near('n', 'pos', 'top.n', 'top.pos')}").select(F.col("head").alias("a"), F.col("top.head").alias("b"))
-    to_head = classes.join(groups.select("group", "head"), "group").where("class_id != head").select(F.col("class_id").alias("a"), F.col("head").alias("b"))
+    to_head = classes.where("class_id != head").select(F.col("class_id").alias("a"), F.col("head").alias("b"))
     links = stage(_verified(to_top.unionByName(to_head).distinct(), docs, words, percent), "links")
     first = connected_components(links)
 
-    labelled = classes.join(first, classes["class_id"] == first["id"], "left").select("class_id", "group", "n", F.coalesce("component", "class_id").alias("component"))
+    labelled = classes.join(first, classes["class_id"] == first["id"], "left").select("class_id", "head", F.coalesce("component", "class_id").alias("component"))
     labelled = stage(labelled, "labelled")
-    spread = labelled.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("classes"))
-    open_entries = entries.join(spread, "group")
+    spread = labelled.groupBy("head").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    open_entries = entries.join(spread, "head")
     mixed = open_entries.groupBy("gram").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l < h").select("gram")
-    open_entries = stage(open_entries.join(mixed, "gram").select("gram", "group", "n", "pos", "low", "high"), "open")
+    open_entries = stage(open_entries.join(mixed, "gram").select("gram", "head", "n", "pos", "low", "high"), "open")
     # The smaller set of a pair can only meet the other within about half of its prefix.
     left = open_entries.where(near("n", "pos", "n", "0")).alias("x")
     right = open_entries.alias("y")
-    meet = (F.col("x.n") < F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.group") < F.col("y.group")))
+    meet = (F.col("x.n") < F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.head") < F.col("y.head")))
     apart = (F.col("x.low") != F.col("y.low")) | (F.col("x.high") != F.col("y.high")) | (F.col("x.low") != F.col("x.high"))
     group_pairs = left.join(right, (F.col("x.gram") == F.col("y.gram")) & meet & apart & F.expr(near("x.n", "x.pos", "y.n", "y.pos")))
-    group_pairs = group_pairs.select(F.col("x.group").alias("g"), F.col("y.group").alias("h")).distinct()
-    within = spread.where("low < high").select(F.col("group").alias("g"), F.col("group").alias("h"))
-    members_a = labelled.select(F.col("group").alias("g"), F.col("class_id").alias("a"), F.col("component").alias("ca"))
-    members_b = labelled.select(F.col("group").alias("h"), F.col("class_id").alias("b"), F.col("component").alias("cb"))
+    group_pairs = group_pairs.select(F.col("x.head").alias("g"), F.col("y.head").alias("h")).distinct()
+    within = spread.where("low < high").select(F.col("head").alias("g"), F.col("head").alias("h"))
+    members_a = labelled.select(F.col("head").alias("g"), F.col("class_id").alias("a"), F.col("component").alias("ca"))
+    members_b = labelled.select(F.col("head").alias("h"), F.col("class_id").alias("b"), F.col("component").alias("cb"))
     rest = group_pairs.unionByName(within).join(members_a, "g").join(members_b, "h").where("ca != cb")
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     late = _verified(rest, docs, words, percent)
