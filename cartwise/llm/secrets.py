@@ -30,12 +30,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}", 0, 32),
 )
-#: A private key up to its END line, however its lines are quoted or escaped. One without an
-#: END line goes on over header lines and base64, with line breaks as such or escaped.
+#: What may stand between two lines of a key: white space, and the quotes, signs and escapes of
+#: source code. The first form has a line break, as such or escaped.
+LINE_BREAK = r"""[\x20\t"',+]*+(?:\r?\n|\\+[nr])(?:[\s"',+]|\\+[nr]?)*+"""
+GAP = r"""(?:[\s"',+]|\\+[nr]?)*+"""
+HEADER = r"[A-Za-z]+-[A-Za-z]+:\x20*[A-Za-z0-9,-]++"
+KEY_END = r"-----END [A-Z ]*PRIVATE KEY-----"
+#: A private key: header lines and base64, each on a line of its own up to the END line, or else
+#: long runs of base64 and a last short one. Other words between or after the marker lines stay.
 PRIVATE_KEY = (
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
-    r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
-    r"|(?:(?:\s|\\+[nr])*+[A-Za-z]+-[A-Za-z]+:\x20*[A-Za-z0-9,-]+)*[A-Za-z0-9+/=\s\\]*)"
+    rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:{LINE_BREAK}(?:{HEADER}|[A-Za-z0-9+/=]++))++{LINE_BREAK}{KEY_END}"
+    rf"|(?:{GAP}{HEADER})*+(?:{GAP}[A-Za-z0-9+/=]{{40,}}+)++(?:{GAP}[A-Za-z0-9+/]++=*+(?!\x20*\w))?+(?:{GAP}{KEY_END})?+)"
 )
 #: Secrets with a form of their own: private keys, and tokens of code hosts and chat services.
 RULES = (

@@ -56,6 +56,19 @@ def test_hides_whole_private_keys(spark):
     assert found == {i: '{"key": "[private_key]", "next": 1}' for i in range(len(keys))}
 
 
+def test_keeps_prose_around_key_markers(spark):
+    # Made up for the test: texts that only quote the marker lines.
+    begin, end = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"
+    prose = "A key file starts and ends with a marker line, and the bytes between them are base64. " * 20
+    texts = [f"{begin}\n{prose}\n{end}", f"The line {begin} opens a key and {end} closes it.", f"{begin} words that follow the marker", f"Look for\n{begin}\nand read on", begin, f"{begin}\n{end}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in redact_secrets(docs).collect()} == dict(enumerate(texts))
+    flat = f"key: {begin} {'MIIabc+/' * 8} {'QRSxyz12' * 8} Zm9v/w== {end} and more"
+    cut = f"key: {begin}\n{'MIIabc+/' * 8}\nand more words"
+    found = redact_secrets(spark.createDataFrame([(1, flat), (2, cut)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in found] == ["key: [private_key] and more", "key: [private_key]\nand more words"]
+
+
 def test_conditions_hold_for_every_match():
     assert mandatory_trigrams(r"[0-9a-f]{32,}") == ALWAYS
     assert trigrams_of(mandatory_trigrams("AKIA[A-Z0-9]+")) == {b"aki", b"kia"}
