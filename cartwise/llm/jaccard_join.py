@@ -22,8 +22,8 @@ from cartwise.llm.staging import IdFilter, slices, stage
 from cartwise.llm.words import finish, hash_words, ngram_hashes, split_words
 from cartwise.sources.tables import read_table
 
-#: Counters of the n-gram frequency sketch; fixes the size of what is broadcast (4 MB).
-SKETCH_BITS = 20
+#: Counters of the n-gram frequency sketch; at a byte each they fix the size of what is broadcast (4 MB).
+SKETCH_BITS = 22
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -48,11 +48,12 @@ def _ngrams(texts: pa.Array, words: int) -> np.ndarray:
 
 def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: size and signature of its set, its rarest n-grams and theirs, and how common all are."""
-    counts = np.minimum(bucket_counts(docs, lambda texts: _ngrams(texts, words), SKETCH_BITS), 2**32 - 1)
-    sketch = docs.sparkSession.sparkContext.broadcast(counts.astype(np.uint32).tobytes())
+    counts = bucket_counts(docs, lambda texts: _ngrams(texts, words), SKETCH_BITS)
+    # Five steps for each doubling keep the order of counts up to 2^50 in one byte.
+    sketch = docs.sparkSession.sparkContext.broadcast(np.minimum(5 * np.log2(1 + counts), 255).astype(np.uint8).tobytes())
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequency = np.frombuffer(sketch.value, np.uint32)
+        frequency = np.frombuffer(sketch.value, np.uint8)
         for batch in batches:
             for part in slices(batch, "text"):
                 sizes, signs, groups, prefixes, common = [], [], [], [], []
@@ -65,7 +66,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     prefix = grams[np.argsort(counts, kind="stable")[:keep]]
                     groups.append(hashlib.blake2b(prefix.tobytes(), digest_size=16, salt=n.to_bytes(8, "little")).digest())
                     prefixes.append(prefix.view(np.int64))
-                    common.append(round(100 * float(np.log1p(counts).mean())) if n else 0)
+                    common.append(round(100 * float(counts.mean())) if n else 0)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(signs, pa.binary()), pa.array(groups, pa.binary()),
                      pa.array(prefixes, pa.list_(pa.int64())), pa.array(common, pa.int32())],

@@ -23,19 +23,20 @@ def bucket_counts(docs: DataFrame, hashes: Callable[[pa.Array], np.ndarray], log
     size = 1 << log2_buckets
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
+        total = np.zeros(size, np.uint32)
         for batch in batches:
             for part in slices(batch, "text", 4 << 20):
-                total += np.bincount((hashes(part.column("text")) >> np.uint64(64 - log2_buckets)).astype(np.int64), minlength=size)
+                np.add.at(total, (hashes(part.column("text")) >> np.uint64(64 - log2_buckets)).astype(np.int64), np.uint32(1))
         if total.any():
-            rows = np.minimum(total, 2**32 - 1).astype(np.uint32).reshape(BLOCKS, -1)
+            rows = total.astype(np.min_scalar_type(total.max())).reshape(BLOCKS, -1)  # few bytes cross the network
             yield pa.RecordBatch.from_pydict({"block": np.arange(BLOCKS, dtype=np.int32), "counts": [r.tobytes() for r in rows]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts.as_py(), np.uint32).astype(np.int64)
+                kind = f"u{len(counts.as_py()) * BLOCKS // size}"
+                sums[block] = sums.get(block, 0) + np.frombuffer(counts.as_py(), kind).astype(np.int64)
         for block, counts in sums.items():
             yield pa.RecordBatch.from_pydict({"block": np.array([block], np.int32), "counts": [counts.tobytes()]})
 

@@ -37,6 +37,7 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8 << 20) -> Iter
         end = max(start + 1, int(np.searchsorted(filled, done + max_bytes, side="right")))
         yield batch.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()  # or else every worker keeps the most that it ever held
 
 
 def _slot(ids: Column, log2_bits: int) -> Column:
