@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.operators.quantiles import exact_quantiles
+
 
 def _sql_str(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -96,18 +98,17 @@ def amount_ratio_summary(raw: DataFrame) -> DataFrame:
     divisor = _expected_amount()
     ratio = F.when(divisor != 0, F.col("total_amount") / divisor)
     df = raw.select(ratio.alias("ratio"), (divisor == 0).alias("zero"))
-    q = F.percentile("ratio", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    quartiles = exact_quantiles(df.withColumn("all", F.lit(0)), "all", "ratio", (0.25, 0.5, 0.75)).select("quantiles").scalar()
     return df.agg(
         F.count("ratio").alias("count"),
         F.avg("ratio").alias("mean"),
         F.stddev_samp("ratio").alias("std"),
         F.min("ratio").alias("min"),
-        q.alias("__q"),
         F.max("ratio").alias("max"),
         F.count_if(F.col("zero")).alias("zero_divisors"),
     ).select(
         "count", "mean", "std", "min",
-        F.col("__q")[0].alias("p25"), F.col("__q")[1].alias("p50"), F.col("__q")[2].alias("p75"),
+        quartiles[0].alias("p25"), quartiles[1].alias("p50"), quartiles[2].alias("p75"),
         "max", "zero_divisors",
     )
 

@@ -1,10 +1,8 @@
 """Distribution statistics: summaries, correlations, histogram, density, box plots, fits.
 
 Each statistic is one aggregate pass (or two, when it needs a global bound such as
-a minimum first). Exact quartiles use ``percentile``, whose partial aggregate keeps
-one counter per distinct value, so its memory follows the number of distinct values
-(ages, flags, 2-decimal prices), not the number of rows. ``approx`` offers
-``percentile_approx`` for columns with near-unique values.
+a minimum first). Exact quartiles are selected over value ranges (see ``quantiles``), so
+no task holds all values; ``approx`` offers ``percentile_approx``, which needs one pass.
 """
 
 from __future__ import annotations
@@ -14,17 +12,16 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-QUARTILES = (0.25, 0.5, 0.75)
-
+from cartwise.operators.quantiles import exact_quantiles
 
-def _quartiles(c: Column) -> Column:
-    return F.percentile(c, F.array(*[F.lit(p) for p in QUARTILES]))
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def describe(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per column.
 
-    One aggregate over all columns; values are read as double and nulls skipped.
+    One aggregate over all columns, and one over their values for the quartiles; values are
+    read as double and nulls skipped.
     """
     aggs = []
     for i, c in enumerate(columns):
@@ -34,7 +31,6 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
             F.avg(v).alias(f"mean{i}"),
             F.stddev_samp(v).alias(f"std{i}"),
             F.min(v).alias(f"min{i}"),
-            _quartiles(v).alias(f"q{i}"),
             F.max(v).alias(f"max{i}"),
         ]
     row = df.agg(*aggs)
@@ -45,14 +41,15 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
             F.col(f"mean{i}").alias("mean"),
             F.col(f"std{i}").alias("std"),
             F.col(f"min{i}").alias("min"),
-            F.col(f"q{i}")[0].alias("p25"),
-            F.col(f"q{i}")[1].alias("p50"),
-            F.col(f"q{i}")[2].alias("p75"),
             F.col(f"max{i}").alias("max"),
         )
         for i, c in enumerate(columns)
     ]
-    return row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+    summary = row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])).alias("s")).select("s.*")
+    joined = summary.join(exact_quantiles(values, "column_name", "value", QUARTILES), "column_name", "left")
+    p25, p50, p75 = (F.col("quantiles")[i].alias(name) for i, name in enumerate(("p25", "p50", "p75")))
+    return joined.select("column_name", "count", "mean", "std", "min", p25, p50, p75, "max")
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -171,13 +168,14 @@ def kernel_density(df: DataFrame, col: str, points: int = 200, bins: int = 20) -
 
 def box_fences(df: DataFrame, key: str, value: str, quartiles: Column | None = None) -> DataFrame:
     """Per key: n, q1, median, q3, iqr and the 1.5 IQR fences (exact interpolated quartiles)."""
-    v = F.col(value)
-    q = _quartiles(v) if quartiles is None else quartiles
+    known = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+    if quartiles is None:
+        counts = known.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        summary = counts.join(exact_quantiles(known, key, value, QUARTILES).withColumnRenamed("quantiles", "__q"), key)
+    else:
+        summary = known.groupBy(key).agg(F.count(F.lit(1)).alias("n"), quartiles.alias("__q"))
     per = (
-        df.where(F.col(key).isNotNull() & v.isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
-        .select(key, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"))
+        summary.select(key, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"))
     )
     iqr = F.col("q3") - F.col("q1")
     return per.withColumns(
