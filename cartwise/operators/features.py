@@ -6,7 +6,7 @@ The roll-up is split in two so it can be maintained incrementally:
   sums (counts, exact decimal sums, latest time, first attributes in a given order);
 * ``finalize_features`` turns partials plus the global anchor time into features.
 
-Two partial tables for disjoint row sets combine with ``merge_partials``, so merging
+Partial tables for disjoint row sets combine with ``combine_partials``, so merging
 new purchases into a stored table gives the same features as a full recomputation.
 """
 
@@ -62,20 +62,11 @@ def customer_partials(tx: DataFrame, order: Column | None = None) -> DataFrame:
     )
 
 
-def merge_partials(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine partials of two disjoint row sets, by customer (full outer join)."""
-    x, y = a.alias("x"), b.alias("y")
-    joined = x.join(y, F.col("x.customer_id").eqNullSafe(F.col("y.customer_id")), "full_outer")
-
-    def add(c: str) -> Column:
-        return F.coalesce(F.col(f"x.{c}") + F.col(f"y.{c}"), F.col(f"x.{c}"), F.col(f"y.{c}")).alias(c)
-
-    return joined.select(
-        F.coalesce(F.col("x.customer_id"), F.col("y.customer_id")).alias("customer_id"),
-        *[add(c) for c in ("n_rows", "amount_sum", "amount_n", "returned_sum", "returned_n")],
-        F.greatest(F.col("x.last_ts"), F.col("y.last_ts")).alias("last_ts"),
-        *[F.least(F.col(f"x.first_{c}"), F.col(f"y.first_{c}")).alias(f"first_{c}") for c in FIRST_ATTRIBUTES],
-    )
+def combine_partials(parts: DataFrame) -> DataFrame:
+    """Combine partials of disjoint row sets, given as one frame, into one row per customer."""
+    combine = {c: F.sum for c in ("n_rows", "amount_sum", "amount_n", "returned_sum", "returned_n")} | {"last_ts": F.max}
+    types = dict(parts.dtypes)
+    return parts.groupBy("customer_id").agg(*[combine.get(c, F.min)(c).cast(types[c]).alias(c) for c in parts.columns if c != "customer_id"])
 
 
 def partials_anchor(partials: DataFrame) -> DataFrame:
