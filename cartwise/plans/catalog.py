@@ -618,6 +618,21 @@ def frequently_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return habits.frequently_bought_together(_clean(spark, root))
 
 
+def repurchase_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of purchases followed by another within each number of days."""
+    return habits.repurchase_curve(_clean(spark, root))
+
+
+def entry_category_value(spark: SparkSession, root: str) -> DataFrame:
+    """Later purchases by category of the customers whom each category won."""
+    return habits.entry_category_value(_clean(spark, root))
+
+
+def revenue_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue of each category against trend and time of year."""
+    return habits.revenue_seasonality(_clean(spark, root))
+
+
 # ---------------------------------------------------------------- approximate and learned
 def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_distinct_customers(_clean(spark, root))
