@@ -187,8 +187,10 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
     Adds ``lang_pred``, ``lang_score`` (0 to 1, how far it leads the others) and
     ``lang_rejected``. A null text or one without letters is ``und``, with score 0, and
-    rejected. All rows and columns stay.
+    rejected. All rows and columns stay, but for columns that already have these names,
+    which are replaced.
     """
+    docs = docs.drop("lang_pred", "lang_score", "lang_rejected")
     shared = docs.sparkSession.sparkContext.broadcast(identifier)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -60,3 +60,10 @@ def test_documents(spark, data_dir):
     both = rows.merge(want, on="doc_id")
     held = both[both.held_out]
     assert len(both) == len(want) and (held.lang_pred == held.lang).mean() > 0.95 and both.rejected.mean() < 0.05
+
+
+def test_replaces_columns_of_the_same_name(spark):
+    docs = spark.createDataFrame([(1, "one two three", 9), (2, None, 8)], "doc_id long, text string, lang_pred long")
+    labelled = spark.createDataFrame([("one two three four", "en"), ("eins zwei drei vier", "de")], "text string, lang string")
+    found = identify_languages(docs, learn_languages(labelled)).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["en", "und"]
