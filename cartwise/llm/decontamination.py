@@ -23,6 +23,8 @@ from cartwise.sources.tables import read_table
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 5, 7), (0, 1, 4, 6, 7), (0, 3, 4, 7, 8))
 #: Fixes the size of the broadcast bitmap of benchmark seeds (2 MB).
 SEED_BITS = 24
+#: Stretches of text in one batch.
+SPOTS = 1000
 #: Sign characters that don't count at the edges of a word.
 SIGNS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 OVERLAP = "doc_id long, item_id long, first_word long, n_words long, n_equal long"
@@ -91,6 +93,28 @@ def _longest_stretch(equal: np.ndarray, percent: int) -> tuple[int, int]:
     return int(starts[end]), end
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The word hashes of each text wherever a benchmark item may lie over it."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            hashes, starts = _word_hashes(part.column("text"))
+            lists = part.column("spots")
+            spots, text = lists.flatten(), np.asarray(pc.list_parent_indices(lists))
+            item, shift, size = (spots.field(i) for i in range(3))
+            # A repeated id may bring the places of a longer text.
+            begin = np.minimum(starts[text] + np.maximum(np.asarray(shift), 0), starts[text + 1])
+            end = np.clip(starts[text] + np.asarray(shift) + np.asarray(size), begin, starts[text + 1])
+            filled = np.append(0, np.cumsum(end - begin))
+            for low in range(0, len(text), SPOTS):
+                high = min(low + SPOTS, len(text))
+                offsets = filled[low : high + 1] - filled[low]
+                places = np.arange(offsets[-1]) + np.repeat(begin[low:high] - offsets[:-1], np.diff(offsets))
+                there = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(hashes[places].view(np.int64)))
+                run = slice(low, high)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(text[run])), item[run], shift[run], size[run], there], ["doc_id", "item_id", "shift", "size", "there"])
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 80, least: int = 13) -> DataFrame:
     """Where documents repeat benchmark items, replaced words tolerated.
 
@@ -112,37 +136,34 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
     hits = _seed_hits(docs, bitmap).join(seeds, "seed")
     placed = stage(hits.select("doc_id", "item_id", (F.col("at") - F.col("place")).alias("shift")).distinct(), "placed")
 
+    # Each text travels once, with all places to look at; only those stretches meet the items.
+    spots = placed.join(items.select("item_id", F.size("words").alias("size")).distinct(), "item_id")
+    spots = spots.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift", "size")).alias("spots"))
+    near = IdFilter(placed.select("doc_id")).apply(docs, "doc_id").join(spots, "doc_id")
+    there = near.select("doc_id", "text", "spots").mapInArrow(_stretches, "doc_id long, item_id long, shift long, size int, there array<long>")
+    pairs = there.join(items.select("item_id", F.size("words").alias("size"), "words"), ["item_id", "size"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
-                hashes, starts = _word_hashes(part.column("text"))
-                rows = []
-                others = zip(*(part.column(c).to_pylist() for c in ("doc_id", "item_id", "shifts")), part.column("words"))
-                for (doc_id, item_id, shifts, item), a, b in zip(others, starts[:-1], starts[1:]):
-                    words, item = hashes[a:b], np.asarray(item.values).view(np.uint64)
-                    best = (0, 0, 0)
-                    for shift in shifts:
-                        skip = max(0, -shift)
-                        there = words[shift + skip : shift + len(item)]
-                        equal = there == item[skip : skip + len(there)]
-                        start, end = 0, len(equal)
-                        if 100 * int(equal.sum()) < percent * len(item):
-                            start, end = _longest_stretch(equal, percent)
-                            if end - start < least:
-                                continue
-                            inside = start + np.flatnonzero(equal[start:end])
-                            start, end = int(inside[0]), int(inside[-1]) + 1
-                        best = max(best, (end - start, int(equal[start:end].sum()), -(shift + skip + start)))
-                    if best[0]:
-                        rows.append((doc_id, item_id, -best[2], best[0], best[1]))
-                columns = list(zip(*rows)) or [()] * 5
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "item_id", "first_word", "n_words", "n_equal"])
-
-    pairs = placed.groupBy("doc_id", "item_id").agg(F.collect_list("shift").alias("shifts")).join(items.select("item_id", "words"), "item_id")
-    near = IdFilter(placed.select("doc_id")).apply(docs, "doc_id")
-    overlaps = near.join(pairs, "doc_id").select("doc_id", "item_id", "text", "shifts", "words").mapInArrow(compare, OVERLAP)
-    best = F.max(F.struct("n_words", "n_equal", "first_word")).alias("best")
-    return overlaps.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.first_word", "best.n_words", "best.n_equal")
+            rows = []
+            for doc_id, item_id, shift, there, item in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "item_id", "shift")), batch.column("there"), batch.column("words")):
+                skip = max(0, -shift)
+                there, item = np.asarray(there.values), np.asarray(item.values)
+                equal = there == item[skip : skip + len(there)]
+                start, end = 0, len(equal)
+                if 100 * int(equal.sum()) < percent * len(item):
+                    start, end = _longest_stretch(equal, percent)
+                    if end - start < least:
+                        continue
+                    inside = start + np.flatnonzero(equal[start:end])
+                    start, end = int(inside[0]), int(inside[-1]) + 1
+                rows.append((doc_id, item_id, shift + skip + start, end - start, int(equal[start:end].sum())))
+            columns = list(zip(*rows)) or [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "item_id", "first_word", "n_words", "n_equal"])
+
+    overlaps = pairs.select("doc_id", "item_id", "shift", "there", "words").mapInArrow(compare, OVERLAP)
+    best = F.max(F.struct("n_words", "n_equal", (-F.col("first_word")).alias("before"))).alias("best")
+    return overlaps.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", (-F.col("best.before")).alias("first_word"), "best.n_words", "best.n_equal")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
