@@ -139,9 +139,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
     # Each text travels once, with all places to look at; only those stretches meet the items.
     spots = placed.join(items.select("item_id", F.size("words").alias("size")).distinct(), "item_id")
     spots = spots.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift", "size")).alias("spots"))
-    near = IdFilter(placed.select("doc_id")).apply(docs, "doc_id").join(spots, "doc_id")
+    # Written tables keep the Python steps apart; in one task each would hold a worker of its own.
+    near = stage(IdFilter(placed.select("doc_id")).apply(docs, "doc_id"), "near").join(spots, "doc_id")
     there = near.select("doc_id", "text", "spots").mapInArrow(_stretches, "doc_id long, item_id long, shift long, size int, there array<long>")
-    pairs = there.join(items.select("item_id", F.size("words").alias("size"), "words"), ["item_id", "size"])
+    pairs = stage(there, "stretches").join(items.select("item_id", F.size("words").alias("size"), "words"), ["item_id", "size"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
