@@ -49,6 +49,8 @@ RULES = (
     Rule("code_host", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
+#: Bytes of text that one trigram index covers; it takes about 20 times as much memory.
+BLOCK_BYTES = 1 << 20
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
 
@@ -85,7 +87,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         scanner = Scanner(rules)
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", BLOCK_BYTES):
                 spans = [[dict(zip(("kind", "start", "end"), s)) for s in row] for row in scanner.scan(part.column("text"))]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(spans, kind)], ["doc_id", "spans"])
 
@@ -111,7 +113,7 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(rules)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", BLOCK_BYTES):
                 texts = part.column(at)
                 new = [clean(t.as_py(), spans) if spans else t.as_py() for t, spans in zip(texts, scanner.scan(texts))]
                 yield part.set_column(at, "text", pa.array(new, texts.type))
