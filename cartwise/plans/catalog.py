@@ -17,12 +17,12 @@ from cartwise.functions.time import month_period as _month_period
 from cartwise.functions.time import month_start as _month_start
 from cartwise.functions.time import parse_ts
 from cartwise.operators import (
-    approx, breakdowns, campaigns, cleaning, clusters, feature_store, features, forecast, habits, history, insights, propensity, quality, segments,
-    stats)
+    approx, breakdowns, campaigns, churn_effects, cleaning, clusters, feature_store, features, forecast, habits, history, insights, propensity, quality,
+    segments, stats)
 from cartwise.operators.ranking import add_rank, quantile_bucket as _quantile_bucket
 from cartwise.schema import CLEAN_COLUMNS, CSV_HEADER, CUSTOMER_COLUMNS, CUSTOMER_NUMERIC, TX_NUMERIC
 from cartwise.session import new_work_dir
-from cartwise.plans import analysis
+from cartwise.plans import analysis, daily
 from cartwise.sources import csv_export, file_loader, landed_csv, tables
 from cartwise.sources.store import stored
 from cartwise.streaming import jobs
@@ -491,6 +491,11 @@ def segment_transitions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """One daily run for each day on which purchase files landed, on top of the export; returns their reports."""
+    return daily.refresh(spark, _clean(spark, root), tables.purchase_files(spark, root), new_work_dir(spark, "daily"))
+
+
 # ---------------------------------------------------------------- event feed streams
 def _feed(root: str) -> str:
     """A pattern that matches the feed's table, whether it is one file or a folder of part files."""
@@ -658,3 +663,8 @@ def churn_propensity(spark: SparkSession, root: str) -> DataFrame:
     scored, auc = propensity.churn_propensity(_stored_customers(spark, root), f"{work}/model")
     spark.createDataFrame([(float(auc),)], "test_auc double").write.mode("overwrite").parquet(f"{work}/metrics")
     return scored
+
+
+def churn_driver_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Effect of each factor on churn with the others held equal, and its standard error."""
+    return churn_effects.churn_driver_effects(_enriched(spark, root))
