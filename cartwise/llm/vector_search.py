@@ -93,7 +93,8 @@ def _search(trees: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
                 found = zip(*Tree(ids, rows).search(query_ids, queries, floors, k))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in found], ["query_id", "vec_id", "score"])
 
-    return blocks.join(trees, "tree").mapInArrow(run, "query_id long, vec_id long, score long")
+    # Each tree meets all blocks, which Spark takes for small and would gather in one place.
+    return blocks.hint("merge").join(trees, "tree").mapInArrow(run, "query_id long, vec_id long, score long")
 
 
 def _pack_trees(points: DataFrame, trees: int) -> DataFrame:

@@ -39,3 +39,9 @@ def test_few_vectors_and_none(spark, scratch):
     rows = [(0, [0.5, -0.001]), (50, [float("nan"), 1.0]), (1, [1.0, 1.0]), (2, [float("inf"), 0.0])]
     spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
     assert [tuple(r) for r in similar_embeddings(spark, scratch).collect()] == [(0, 1, 1, 128 * 256 - 256)]
+
+
+def test_blocks_are_not_broadcast(spark):
+    trees = spark.createDataFrame([], "tree long, ids binary, rows binary")
+    blocks = spark.createDataFrame([], "tree long, block long, query_ids binary, queries binary, floors binary")
+    assert "Broadcast" not in vector_search._search(trees, blocks, 5)._jdf.queryExecution().executedPlan().toString()
