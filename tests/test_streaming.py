@@ -1,6 +1,7 @@
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwise.plans import catalog
@@ -115,3 +116,12 @@ def test_copies_that_arrive_later(spark, scratch):
     rows_.write.parquet(f"{scratch}/feed")
     found = jobs.run_duplicate_deliveries(spark, f"{scratch}/feed", f"{scratch}/state").collect()
     assert [(r.event_id, r.deliveries, r.first_arrival_ts.hour, r.last_arrival_ts.hour) for r in found] == [(0, 2, 10, 12)]
+
+
+@pytest.mark.parametrize("run", [jobs.run_customer_state])
+def test_small_files_share_a_micro_batch(spark, data_dir, scratch, run):
+    src = f"{scratch}/feed"
+    feed(spark, data_dir).drop("arrival_ts_s").repartition(6, "arrival_ts").write.parquet(src)
+    together, apart = run(spark, src, f"{scratch}/together"), run(spark, src, f"{scratch}/apart", files_per_batch=3)
+    assert rows(together) == rows(apart) != []
+    assert [len([f for f in os.listdir(f"{scratch}/{s}/checkpoint/commits") if f.isdigit()]) for s in ("together", "apart")] == [1, 2]
