@@ -119,7 +119,7 @@ def test_copies_that_arrive_later(spark, scratch):
 
 
 @pytest.mark.parametrize("run", [jobs.run_customer_state, jobs.run_payment_method_share, jobs.run_duplicate_deliveries, jobs.run_ingest_events,
-                                 jobs.run_churn_by_category])
+                                 jobs.run_churn_by_category, jobs.run_monthly_revenue])
 def test_small_files_share_a_micro_batch(spark, data_dir, scratch, run):
     src = f"{scratch}/feed"
     feed(spark, data_dir).drop("arrival_ts_s").repartition(6, "arrival_ts").write.parquet(src)
