@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.operators.quantiles import exact_quantiles
+from cartwise.sources.store import stored
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -167,7 +168,11 @@ def kernel_density(df: DataFrame, col: str, points: int = 200, bins: int = 20) -
 
 
 def box_fences(df: DataFrame, key: str, value: str, quartiles: Column | None = None) -> DataFrame:
-    """Per key: n, q1, median, q3, iqr and the 1.5 IQR fences (exact interpolated quartiles)."""
+    """Per key: n, q1, median, q3, iqr and the 1.5 IQR fences (exact interpolated quartiles).
+
+    The fences are stored, so their size is known before rows are joined to them: few keys are
+    broadcast, and the rows of a key need not meet in one task.
+    """
     known = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
     if quartiles is None:
         counts = known.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
@@ -178,9 +183,7 @@ def box_fences(df: DataFrame, key: str, value: str, quartiles: Column | None = N
         summary.select(key, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"))
     )
     iqr = F.col("q3") - F.col("q1")
-    return per.withColumns(
-        {"iqr": iqr, "__low": F.col("q1") - 1.5 * iqr, "__high": F.col("q3") + 1.5 * iqr}
-    )
+    return stored(per.withColumns({"iqr": iqr, "__low": F.col("q1") - 1.5 * iqr, "__high": F.col("q3") + 1.5 * iqr}), "fences")
 
 
 def box_stats(df: DataFrame, fences: DataFrame, key: str, value: str) -> DataFrame:

@@ -96,3 +96,12 @@ def test_approximate_scores_are_close(segmented, customers):
     assert len(found) == len(exact) and apart.max().max() <= 1 and (apart.max(axis=1) > 0).mean() <= 0.02
     sizes = exact.segment.value_counts()
     assert ((found.segment.value_counts().reindex(sizes.index, fill_value=0) - sizes).abs() <= np.maximum(50, 0.05 * sizes)).all()
+
+
+def test_rows_of_a_category_do_not_meet_in_one_task(spark, capsys):
+    rows = spark.range(1_000_000).selectExpr("id AS row_id", "IF(id % 2 = 0, 'Books', 'Home') AS category", "IF(id = 7, 1e6, id % 10) AS amount")
+    outliers = stats.outlier_rows(rows, stats.box_fences(rows, "category", "amount"), "category", "amount")
+    outliers.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [(r.row_id, r.side) for r in outliers.collect()] == [(7, "high")]
