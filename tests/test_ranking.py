@@ -2,7 +2,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartwise.operators.ranking import RankSpec, add_ranks, quantile_bucket
+from cartwise.operators.ranking import RankSpec, add_ranks, quantile_bucket, quantile_starts
 
 
 def reference_bucket(r, n, k=5):
@@ -48,3 +48,19 @@ def test_hot_value_split_across_buckets(spark):
     got = sorted((r.rk, r.customer_id) for r in ranked.collect())
     want = sorted(rows, key=lambda t: (t[1], t[0]))
     assert [cid for _, cid in got] == [cid for cid, _ in want]
+
+
+def test_quantile_starts_are_the_lowest_rows_of_their_buckets(spark):
+    # Groups of 1 to 300 rows with many equal keys, negative ones and ids far apart.
+    rows = [(g, (i * 7919 % 23 - 5) * (g % 3) * 1000 + i % 2, i * 10**9 * (-1) ** i) for g in (1, 2, 3, 6, 7, 40, 300) for i in range(g)]
+    want = set()
+    for g in {r[0] for r in rows}:
+        buckets = {}
+        for rank, (_, key, ident) in enumerate(sorted(r for r in rows if r[0] == g), 1):
+            buckets.setdefault(reference_bucket(rank, g), (key, ident))
+        # A bucket without rows starts where the next one does.
+        want |= {(g, b, *buckets[min(x for x in buckets if x >= b)]) for b in range(2, 6) if g > 1}
+    df = spark.createDataFrame(rows, "g int, key bigint, customer_id bigint")
+    for rows_per_cell in (1, 10, 10**6):
+        got = quantile_starts(df, ["g"], rows_per_cell=rows_per_cell).collect()
+        assert sorted(tuple(r) for r in got) == sorted(want)
